@@ -207,7 +207,7 @@ def wifi_wire_fixes(df: DataFrame) -> DataFrame:
     return rename_column(fill_from_column(df, "station_name", "station_complex"), "at_t", "att")
 
 
-def null_key_parts(df: DataFrame, key: list[str] | tuple[str, ...], names: dict[str, str] | None = None) -> Column:
+def null_key_parts(key: list[str] | tuple[str, ...], names: dict[str, str] | None = None) -> Column:
     """Comma-joined names of NULL key parts in key order, NULL when none is NULL."""
     names = names or {}
     parts = [F.when(F.col(k).isNull(), F.lit(names.get(k, k))) for k in key]
