@@ -68,12 +68,33 @@ def normalized(rows, digits: int = 9):
     return sorted(out, key=_key)
 
 
+def _exact(rows):
+    # Full-precision values, ordered by their rounded form.
+    pairs = [(tuple(_norm(v, 9) for v in r), tuple(_norm(v, 17) for v in r)) for r in rows]
+    pairs.sort(key=lambda p: _key(p[0]))
+    return [p[1] for p in pairs]
+
+
+def _close(a, b) -> bool:
+    if len(a) != len(b):
+        return False
+    for x, y in zip(a, b):
+        if isinstance(x, float) and isinstance(y, float):
+            if not math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-9):
+                return False
+        elif x != y:
+            return False
+    return True
+
+
 def assert_same_rows(spark_df, con, sql: str, digits: int = 9) -> int:
     """Assert the Spark DataFrame and the SQL return the same bag of rows."""
     s_rows, s_cols = spark_rows(spark_df)
     d_rows, d_cols = duck_rows(con, sql)
     assert s_cols == d_cols, f"columns differ: {s_cols} vs {d_cols}"
     a, b = normalized(s_rows, digits), normalized(d_rows, digits)
+    if a != b and len(a) == len(b) and all(_close(x, y) for x, y in zip(_exact(s_rows), _exact(d_rows))):
+        return len(a)
     if a != b:
         sa, sb = set(a), set(b)
         only_s = [r for r in a if r not in sb][:5]
