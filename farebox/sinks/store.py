@@ -112,8 +112,14 @@ class TransitStore:
         return self.spark.catalog.tableExists(self.qualified(table))
 
     def table(self, table: str) -> DataFrame:
-        """A stored table by name."""
-        return self.spark.table(self.qualified(table))
+        """A stored table by name, with its file listing refreshed.
+
+        Writes may come from another session (a streaming micro-batch runs in
+        a child session), so cached listings are dropped before reading.
+        """
+        name = self.qualified(table)
+        self.spark.catalog.refreshTable(name)
+        return self.spark.table(name)
 
     # -- namespaces and table definitions --------------------------------------
 
