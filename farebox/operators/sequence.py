@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farebox.operators.joins import broadcast_if_small
+from farebox.session import cut_lineage
 
 DEFAULT_BLOCK = 1 << 20
 
@@ -23,7 +24,9 @@ def running_max_before(df: DataFrame, seq: str, value: str, out: str, block: int
     blocked = df.withColumn("_block", F.floor(F.col(seq) / F.lit(block)))
     per_block = blocked.groupBy("_block").agg(F.max(value).alias("_block_max"))
     earlier = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    prior = per_block.select("_block", F.max("_block_max").over(earlier).alias("_prior_max"))
+    # One row per non-empty block: materialised once, then size-checked and
+    # broadcast without scanning the input again.
+    prior = cut_lineage(per_block.select("_block", F.max("_block_max").over(earlier).alias("_prior_max")))
     inside = Window.partitionBy("_block").orderBy(seq).rowsBetween(Window.unboundedPreceding, -1)
     joined = blocked.join(broadcast_if_small(prior), "_block")
     return joined.withColumn(

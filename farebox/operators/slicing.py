@@ -15,7 +15,9 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from farebox.operators.joins import broadcast_if_small
+
+# Largest cap for which the newest-N histogram (16 bytes a row) is broadcast.
+MAX_BROADCAST_N = 1_000_000
 
 
 def cutoff_literal(cutoff: str | dt.datetime) -> Column:
@@ -44,8 +46,9 @@ def newest_rows(df: DataFrame, n: int, ts_col: str, seq_col: str = "src_seq", ra
         .select(ts_col, "_newer")
     )
     # Every kept histogram row holds at least one row with fewer than n newer,
-    # so at most n timestamps survive: the broadcast side is bounded by n.
-    ranked = rows.join(broadcast_if_small(hist, max_rows=n), ts_col)
+    # so at most n timestamps survive: the side is bounded by n and broadcast
+    # without counting it first; a very large n keeps a shuffle join.
+    ranked = rows.join(F.broadcast(hist) if n <= MAX_BROADCAST_N else hist, ts_col)
     within = Window.partitionBy(ts_col).orderBy(F.col(seq_col).asc())
     ranked = ranked.withColumn(rank_col, F.col("_newer") + F.row_number().over(within))
     return ranked.where(F.col(rank_col) <= n).drop("_newer")

@@ -190,17 +190,12 @@ def monthly_ridership_status_rollup(spark: SparkSession, data_dir: str) -> DataF
         .agg(F.sum("ridership").alias("ridership"))
         .withColumn("month", fx.month_start("transit_date"))
     )
-    daily.createOrReplaceTempView("farebox_daily_status")
-    return daily.sparkSession.sql(
-        """
-        SELECT CASE grouping_id(month, historical, provider_available)
-                 WHEN 0 THEN 'detail' WHEN 3 THEN 'month' ELSE 'total' END AS level,
-               month, historical, provider_available,
-               sum(ridership) AS ridership
-        FROM farebox_daily_status
-        GROUP BY GROUPING SETS ((month, historical, provider_available), (month), ())
-        """
+    detail = ["month", *STATUS]
+    rolled = daily.groupingSets([detail, ["month"], []], *detail).agg(
+        F.sum("ridership").alias("ridership"), F.grouping_id(*detail).alias("_gid")
     )
+    level = F.when(F.col("_gid") == 0, F.lit("detail")).when(F.col("_gid") == 3, F.lit("month")).otherwise(F.lit("total"))
+    return rolled.select(level.alias("level"), *detail, "ridership")
 
 
 def transfer_rate_by_complex(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,6 +40,7 @@ from farebox.plans.base import (
     RIDERSHIP_CUTOFF,
     STATION_COMPLEX_PROFILE_SQL,
     clean_ridership,
+    load_profile,
     station_complex_profile,
 )
 from farebox.plans.daily import daily_by_status
@@ -416,3 +417,28 @@ GROUP BY 1, 2, 3
 """
 
 REFRESH_DAILY_RIDERSHIP_VIEW_SQL = FULL_RELOAD_AND_REFRESH_SQL
+
+
+def correction_impact_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each accepted correction batch moves the daily aggregate's rows.
+
+    Per (batch, day, historical, provider_available) over complexes in the
+    profile: ridership_change, the sum of new minus old ridership with NULL
+    counted as zero, and rows_changed, the correction rows involved.
+    """
+    target = clean_ridership(read_ridership_records(spark, data_dir))
+    audit = corrections_audit_of(target, read_corrections(spark, data_dir)).where(F.col("action") != "rejected")
+    keys = typed_corrections(read_corrections(spark, data_dir)).select("correction_id", "transit_timestamp", "station_complex")
+    flags = load_profile(spark, data_dir).select("station_complex", "historical", "provider_available")
+    delta = F.coalesce(F.col("new_ridership"), F.lit(0.0)) - F.coalesce(F.col("old_ridership"), F.lit(0.0))
+    return (
+        audit.join(keys, "correction_id")
+        .join(flags, "station_complex")
+        .groupBy(
+            "batch_id",
+            fx.day_start("transit_timestamp").alias("transit_date"),
+            "historical",
+            "provider_available",
+        )
+        .agg(F.sum(delta).alias("ridership_change"), F.count(F.lit(1)).alias("rows_changed"))
+    )

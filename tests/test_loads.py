@@ -215,3 +215,60 @@ def test_upsert_semantics_on_a_small_table(spark):
     store.upsert(SUBWAY_RIDERSHIP, rows([("1", 9.0)]).drop("ridership").withColumn("transfers", F.lit(7.0)))
     one = store.table(SUBWAY_RIDERSHIP).where("station_complex = '1'").first()
     assert (one.ridership, one.transfers) == (1.0, 7.0)
+
+
+def test_correction_impact_adds_up_to_the_corrected_aggregate(spark, data_dir):
+    from farebox.plans import daily
+
+    before = {(r.transit_date, r.historical, r.provider_available): r.ridership or 0.0
+              for r in daily.daily_ridership_historical_provider(spark, data_dir).collect()}
+    for r in loads.correction_impact_daily(spark, data_dir).collect():
+        k = (r.transit_date, r.historical, r.provider_available)
+        before[k] = before.get(k, 0.0) + r.ridership_change
+    store = TransitStore.scratch(spark)
+    corrected = loads.upsert_ridership_corrections(spark, data_dir, store)
+    after = {(r.transit_date, r.historical, r.provider_available): r.ridership or 0.0
+             for r in daily.daily_by_status(corrected, base.station_complex_profile_of(spark, data_dir)).collect()}
+    assert before.keys() == after.keys()
+    for k in after:
+        assert before[k] == pytest.approx(after[k])
+
+
+def test_feed_vs_records_diff_matches_replay(spark, data_dir):
+    from farebox.plans import quality
+
+    con = duck_for(data_dir)
+    pages = con.execute("SELECT page_id, resource_id, page_offset, body FROM feed_pages ORDER BY page_id").fetchall()
+    latest = {}
+    for pid, res, off, body in pages:
+        latest[(res, off)] = body
+    stop = {}
+    for (res, off), body in latest.items():
+        if json.loads(body) == []:
+            stop[res] = min(stop.get(res, off), off)
+    recs = []
+    for (res, off), body in sorted(latest.items(), key=lambda kv: (kv[0][1], kv[0][0])):
+        if not (res in stop and off >= stop[res]):
+            recs += json.loads(body)
+    import pandas as pd
+
+    fields = base.schemas.RIDERSHIP_FIELDS
+    pdf = pd.DataFrame([{f: (json.dumps(r.get(f), separators=(",", ":")) if f == "georeference" and r.get(f) is not None
+                             else r.get(f)) for f in fields} for r in recs])
+    pdf.insert(0, "src_seq", range(len(pdf)))
+    con.register("feed_records", pdf)
+    no_cut = base.CLEAN_RIDERSHIP_SQL.replace("AND ts >= TIMESTAMP '2024-01-01 00:00:00'", "")
+    feed = {tuple(r[:4]): (r[4], r[5]) for r in con.execute(
+        f"SELECT transit_timestamp, station_complex, payment_method, fare_class_category, ridership, transfers "
+        f"FROM ({no_cut.replace('FROM ridership_records', 'FROM feed_records')})").fetchall()}
+    rec = {tuple(r[:4]): (r[4], r[5]) for r in con.execute(
+        f"SELECT transit_timestamp, station_complex, payment_method, fare_class_category, ridership, transfers "
+        f"FROM ({no_cut})").fetchall()}
+    want = []
+    for k in set(feed) | set(rec):
+        f, r = feed.get(k), rec.get(k)
+        if f is None or r is None or f != r:
+            want.append((*k, f is not None, r is not None, f[0] if f else None, r[0] if r else None,
+                         f[1] if f else None, r[1] if r else None))
+    got = quality.feed_vs_records_diff(spark, data_dir)
+    assert normalized(spark_rows(got)[0]) == normalized(want)
