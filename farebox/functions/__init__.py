@@ -7,10 +7,12 @@ from farebox.functions.parsing import (
     TRUE_TOKENS,
     any_true,
     day_start,
+    geojson_kind,
     geojson_point,
     geojson_point_bad,
     iso_day_of_week,
     month_start,
+    point_of_kind,
     to_double,
     to_double_bad,
     to_timestamp_bad,
@@ -28,11 +30,13 @@ __all__ = [
     "any_true",
     "chord_for_km",
     "day_start",
+    "geojson_kind",
     "geojson_point",
     "geojson_point_bad",
     "haversine_km",
     "iso_day_of_week",
     "month_start",
+    "point_of_kind",
     "to_double",
     "to_double_bad",
     "to_timestamp_bad",

@@ -22,14 +22,17 @@ SRID_WGS84 = 4326
 # GeoJSON geometry as far as a point needs it.
 _GEOJSON = "type string, coordinates array<double>"
 
-# Compact GeoJSON Point text as feeds send it.  Such text is read with a regular
-# expression; any other spelling (spaces, key order, other types) goes through
-# the JSON parser.  Both routes give the same doubles for the same digits.
+# Compact GeoJSON Point text as feeds send it, '{"type":"Point","coordinates":[x,y]}'
+# with JSON numbers x and y.  Such text is recognised by one anchored regular
+# expression and its numbers are cut out with string functions; any other
+# spelling (spaces, key order, other types) goes through the JSON parser.  Both
+# routes give the same doubles for the same digits.
 _JSON_NUMBER = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
-_COMPACT_POINT = r'^\{"type":"Point","coordinates":\[(' + _JSON_NUMBER + r"),(" + _JSON_NUMBER + r")\]\}$"
+_POINT_PREFIX = '{"type":"Point","coordinates":['
+_POINT_SUFFIX = "]}"
+_COMPACT_POINT = r'^\{"type":"Point","coordinates":\[' + _JSON_NUMBER + "," + _JSON_NUMBER + r"\]\}$"
 _COMPACT_EMPTY_POINT = '{"type":"Point","coordinates":[]}'
 
-
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -78,11 +81,46 @@ def _geo_missing(c: Column) -> Column:
     return c.isNull() | (F.trim(c) == "null")
 
 
-def _geo_parts(c: Column) -> tuple[Column, Column, Column]:
+def geojson_kind(c: Column | str) -> Column:
+    """How geometry text reads: ``compact``, ``json``, ``empty``, ``missing`` or ``bad``.
+
+    ``compact`` is the feeds' own Point spelling with two coordinates, ``json``
+    any other Point with none or two coordinates, ``empty`` the compact Point
+    without coordinates, ``missing`` SQL NULL or the text ``null``; anything
+    else is ``bad``.  Only a text that is neither compact, missing nor empty
+    reaches the JSON parser.
+    """
+    c = _col(c)
     parsed = F.from_json(c, _GEOJSON)
     coords = parsed["coordinates"]
     is_point = (parsed["type"] == "Point") & (coords.isNull() | F.size(coords).isin(0, 2))
-    return parsed, coords, F.coalesce(is_point, F.lit(False))
+    return (
+        F.when(c.rlike(_COMPACT_POINT), F.lit("compact"))
+        .when(_geo_missing(c), F.lit("missing"))
+        .when(c == _COMPACT_EMPTY_POINT, F.lit("empty"))
+        .when(F.coalesce(is_point, F.lit(False)), F.lit("json"))
+        .otherwise(F.lit("bad"))
+    )
+
+
+def point_of_kind(c: Column | str, kind: Column, empty_when_missing: bool = False) -> Column:
+    """The typed ``struct<x, y, srid>`` of geometry text whose ``geojson_kind`` is ``kind``."""
+    c = _col(c)
+    inner = c.substr(F.lit(len(_POINT_PREFIX) + 1), F.length(c) - len(_POINT_PREFIX) - len(_POINT_SUFFIX))
+    coords = F.from_json(c, _GEOJSON)["coordinates"]
+
+    def point(x: Column, y: Column) -> Column:
+        return F.struct(x.cast("double").alias("x"), y.cast("double").alias("y"), F.lit(SRID_WGS84).alias("srid"))
+
+    none = F.lit(None)
+    out = (
+        F.when(kind == "compact", point(F.substring_index(inner, ",", 1), F.substring_index(inner, ",", -1)))
+        .when(kind == "empty", point(none, none))
+        .when(kind == "json", point(F.get(coords, 0), F.get(coords, 1)))
+    )
+    if empty_when_missing:
+        out = out.when(kind == "missing", point(none, none))
+    return out
 
 
 def geojson_point(c: Column | str, empty_when_missing: bool = False) -> Column:
@@ -93,40 +131,12 @@ def geojson_point(c: Column | str, empty_when_missing: bool = False) -> Column:
     ``empty_when_missing`` is set and NULL otherwise.  Other geometry types and
     unparsable text give NULL; ``geojson_point_bad`` flags them.
     """
-    c = _col(c)
-    _, coords, is_point = _geo_parts(c)
-    compact = c.rlike(_COMPACT_POINT)
-    empty = F.struct(
-        F.lit(None).cast("double").alias("x"),
-        F.lit(None).cast("double").alias("y"),
-        F.lit(SRID_WGS84).alias("srid"),
-    )
-    compact_point = F.struct(
-        F.regexp_extract(c, _COMPACT_POINT, 1).cast("double").alias("x"),
-        F.regexp_extract(c, _COMPACT_POINT, 2).cast("double").alias("y"),
-        F.lit(SRID_WGS84).alias("srid"),
-    )
-    point = F.struct(
-        F.get(coords, 0).alias("x"),
-        F.get(coords, 1).alias("y"),
-        F.lit(SRID_WGS84).alias("srid"),
-    )
-    missing = empty if empty_when_missing else F.lit(None).cast("struct<x:double,y:double,srid:int>")
-    return (
-        F.when(_geo_missing(c), missing)
-        .when(compact, compact_point)
-        .when(c == _COMPACT_EMPTY_POINT, empty)
-        .when(is_point, point)
-    )
+    return point_of_kind(c, geojson_kind(c), empty_when_missing)
 
 
 def geojson_point_bad(c: Column | str) -> Column:
     """True when geometry text is present but is not a GeoJSON Point."""
-    c = _col(c)
-    _, _, is_point = _geo_parts(c)
-    return F.when(_geo_missing(c) | c.rlike(_COMPACT_POINT) | (c == _COMPACT_EMPTY_POINT), F.lit(False)).otherwise(
-        ~is_point
-    )
+    return geojson_kind(c) == "bad"
 
 
 def day_start(ts: Column | str) -> Column:

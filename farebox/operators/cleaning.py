@@ -131,21 +131,8 @@ def _failure(column: str, reason: str, raw: Column) -> Column:
     )
 
 
-def first_failure(df: DataFrame, spec: TableSpec) -> Column:
-    """``struct<column, reason, raw_value>`` of a record's first failure, else NULL."""
-    present = set(df.columns)
-    branches = [
-        F.when(F.col(k).isNull(), _failure(spec.wire_name(k), "null_key", F.lit(None)))
-        for k in spec.key
-        if k in present
-    ]
-    for name, kind in spec.columns:
-        if name not in present:
-            continue
-        bad = bad_value(kind, F.col(name))
-        if bad is not None:
-            branches.append(F.when(bad, _failure(spec.wire_name(name), _REASON[kind], F.col(name))))
-    return F.coalesce(*branches) if branches else F.lit(None)
+def _raw(name: str) -> str:
+    return f"__raw_{name}"
 
 
 def cast_with_rejects(df: DataFrame, spec: TableSpec, keep: tuple[str, ...] = ("src_seq",)) -> DataFrame:
@@ -153,16 +140,50 @@ def cast_with_rejects(df: DataFrame, spec: TableSpec, keep: tuple[str, ...] = ("
 
     Columns absent from the input become NULL of their type, as when a page
     lacks a field.  Columns named in ``keep`` pass through untouched.
+
+    Each text is parsed once: a first projection holds the parsed values (for
+    geometry, how the text reads) next to their raw text, and a second derives
+    the typed columns and the first failure from them (a parsed value that is
+    NULL for present text failed).
     """
     present = set(df.columns)
-    out = [F.col(k) for k in keep if k in present]
+    kept = [k for k in keep if k in present]
+    parsed = [F.col(k) for k in kept]
     for name, kind in spec.columns:
-        if name in present:
-            out.append(typed_value(kind, F.col(name)).alias(name))
-        else:
+        if name not in present:
+            continue
+        c = F.col(name)
+        if kind == "text":
+            parsed.append(c)
+            continue
+        parsed.append(c.alias(_raw(name)))
+        parsed.append((fx.geojson_kind(c) if kind == "point" else typed_value(kind, c)).alias(name))
+    staged = df.select(*parsed)
+
+    kinds = dict(spec.columns)
+    branches = [
+        F.when(F.col(k if kinds[k] == "text" else _raw(k)).isNull(), _failure(spec.wire_name(k), "null_key", F.lit(None)))
+        for k in spec.key
+        if k in present
+    ]
+    out = [F.col(k) for k in kept]
+    for name, kind in spec.columns:
+        if name not in present:
             out.append(F.lit(None).cast(_KIND_TYPE[kind]).alias(name))
-    out.append(first_failure(df, spec).alias("_reject"))
-    return df.select(*out)
+            continue
+        if kind == "text":
+            out.append(F.col(name))
+            continue
+        raw = F.col(_raw(name))
+        if kind == "point":
+            out.append(fx.point_of_kind(raw, F.col(name)).alias(name))
+            bad = F.col(name) == "bad"
+        else:
+            out.append(F.col(name))
+            bad = raw.isNotNull() & F.col(name).isNull()
+        branches.append(F.when(bad, _failure(spec.wire_name(name), _REASON[kind], raw)))
+    reject = F.coalesce(*branches) if branches else F.lit(None).cast("struct<column:string,reason:string,raw_value:string>")
+    return staged.select(*out, reject.alias("_reject"))
 
 
 def valid_rows(typed: DataFrame) -> DataFrame:
