@@ -26,6 +26,7 @@ from farebox.operators.cleaning import (
     wifi_wire_fixes,
 )
 from farebox.operators.dedup import first_per_key
+from farebox.operators.joins import broadcast_if_small
 from farebox.operators.slicing import filter_since
 from farebox.sources.tables import read_ridership_records, read_wifi_records
 
@@ -96,6 +97,16 @@ def load_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return station_complex_profile(load_coverage_rows(spark, data_dir))
 
 
+def profile_for_join(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """The profile's ``station_complex`` and ``columns``, broadcast when small.
+
+    A profile has at most one row per coverage record, so the raw coverage
+    table's footer row count bounds its size.
+    """
+    profile = load_profile(spark, data_dir).select("station_complex", *columns)
+    return broadcast_if_small(profile, bound=read_wifi_records(spark, data_dir))
+
+
 def clean_ridership_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed, validated, deduplicated ridership since 2024-01-01, without a row cap."""
     return load_clean_ridership(spark, data_dir)

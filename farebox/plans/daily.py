@@ -25,6 +25,7 @@ from farebox.plans.base import (
     STATION_COMPLEX_PROFILE_SQL,
     load_clean_ridership,
     load_profile,
+    profile_for_join,
     typed_ridership,
 )
 from farebox.sources.tables import read_ridership_records
@@ -52,7 +53,7 @@ def matched_daily_rows(spark: SparkSession, data_dir: str, cutoff: str = RIDERSH
     valid = filter_since(
         valid_rows(typed_ridership(read_ridership_records(spark, data_dir))), "transit_timestamp", cutoff
     )
-    flags = broadcast_if_small(load_profile(spark, data_dir).select("station_complex", *STATUS))
+    flags = profile_for_join(spark, data_dir, *STATUS)
     matched = valid.select("src_seq", *schemas.RIDERSHIP_KEY, "ridership").join(flags, "station_complex")
     # Flags depend on the complex alone, so grouping by them beside the key
     # keeps the same groups; min_by picks the earliest arrival's count.
@@ -79,7 +80,7 @@ def daily_ridership_historical_provider(spark: SparkSession, data_dir: str) -> D
 
 def unmatched_ridership_complexes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ridership complexes with no coverage record, and the ridership the aggregate drops."""
-    names = broadcast_if_small(load_profile(spark, data_dir).select("station_complex"))
+    names = profile_for_join(spark, data_dir)
     return (
         load_clean_ridership(spark, data_dir)
         .join(names, "station_complex", "left_anti")
