@@ -4,8 +4,11 @@
 rows through one task: a histogram of rows per distinct timestamp (one row per
 hour for hourly feeds, so bounded by the time span, never by the row count)
 gives every timestamp the number of rows newer than it; a timestamp whose
-newer-count is already N holds no kept rows.  Ranks inside one timestamp come
-from a window partitioned by that timestamp, so the work spreads over hours.
+newer-count is already N holds no kept rows.  Inside a timestamp, rows are
+counted per block of consecutive sequence numbers, so the rows before each
+block are known from a second small histogram, and exact ranks come from a
+window over one block at a time: even a timestamp holding a third of all rows
+is ranked by many tasks.
 """
 
 from __future__ import annotations
@@ -16,9 +19,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-# Largest cap for which the newest-N histogram (16 bytes a row) is broadcast.
+# Largest cap for which the newest-N histograms (one row per kept timestamp
+# or block) are broadcast.
 MAX_BROADCAST_N = 1_000_000
 
+# Rows of one timestamp are ranked in blocks of this many consecutive
+# sequence numbers; a block holds at most this many rows.
+SEQ_BLOCK = 1 << 20
+
 
 def cutoff_literal(cutoff: str | dt.datetime) -> Column:
     """A wall-clock cutoff as a TIMESTAMP_NTZ literal."""
@@ -32,26 +40,39 @@ def filter_since(df: DataFrame, ts_col: str, cutoff: str | dt.datetime) -> DataF
     return df.where(F.col(ts_col) >= cutoff_literal(cutoff))
 
 
-def newest_rows(df: DataFrame, n: int, ts_col: str, seq_col: str = "src_seq", rank_col: str = "rank") -> DataFrame:
+def newest_rows(
+    df: DataFrame, n: int, ts_col: str, seq_col: str = "src_seq", rank_col: str = "rank", seq_block: int = SEQ_BLOCK
+) -> DataFrame:
     """The ``n`` rows with the latest ``ts_col``, ties by smaller ``seq_col``, ranked 1..n.
 
-    Rows with a NULL timestamp take no part.
+    ``seq_col`` is a unique integer arrival position.  Rows with a NULL
+    timestamp take no part.
     """
-    rows = df.where(F.col(ts_col).isNotNull())
-    hist = rows.groupBy(ts_col).agg(F.count(F.lit(1)).alias("_rows"))
+    rows = df.where(F.col(ts_col).isNotNull()).withColumn("_blk", F.floor(F.col(seq_col) / F.lit(seq_block)))
+    blocks = rows.groupBy(ts_col, "_blk").agg(F.count(F.lit(1)).alias("_rows"))
     newer = Window.orderBy(F.col(ts_col).desc()).rowsBetween(Window.unboundedPreceding, -1)
-    hist = (
-        hist.withColumn("_newer", F.coalesce(F.sum("_rows").over(newer), F.lit(0)))
+    stamps = (
+        blocks.groupBy(ts_col)
+        .agg(F.sum("_rows").alias("_rows"))
+        .withColumn("_newer", F.coalesce(F.sum("_rows").over(newer), F.lit(0)))
         .where(F.col("_newer") < n)
         .select(ts_col, "_newer")
     )
-    # Every kept histogram row holds at least one row with fewer than n newer,
-    # so at most n timestamps survive: the side is bounded by n and broadcast
-    # without counting it first; a very large n keeps a shuffle join.
-    ranked = rows.join(F.broadcast(hist) if n <= MAX_BROADCAST_N else hist, ts_col)
-    within = Window.partitionBy(ts_col).orderBy(F.col(seq_col).asc())
-    ranked = ranked.withColumn(rank_col, F.col("_newer") + F.row_number().over(within))
-    return ranked.where(F.col(rank_col) <= n).drop("_newer")
+    # Every kept timestamp and block holds a row with fewer than n rows ranked
+    # before it, so at most n of each survive: both sides are bounded by n and
+    # broadcast without counting them first; a very large n keeps shuffle joins.
+    small = (lambda d: F.broadcast(d)) if n <= MAX_BROADCAST_N else (lambda d: d)
+    earlier = Window.partitionBy(ts_col).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    kept_blocks = (
+        blocks.join(small(stamps), ts_col)
+        .withColumn("_before", F.col("_newer") + F.coalesce(F.sum("_rows").over(earlier), F.lit(0)))
+        .where(F.col("_before") < n)
+        .select(ts_col, "_blk", "_before")
+    )
+    within = Window.partitionBy(ts_col, "_blk").orderBy(F.col(seq_col).asc())
+    ranked = rows.join(small(kept_blocks), [ts_col, "_blk"])
+    ranked = ranked.withColumn(rank_col, F.col("_before") + F.row_number().over(within))
+    return ranked.where(F.col(rank_col) <= n).drop("_before", "_blk")
 
 
 def ordered_slice(df: DataFrame, offset: int, limit: int, order: list[str] | tuple[str, ...] = ("src_seq",)) -> DataFrame:

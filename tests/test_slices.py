@@ -97,3 +97,20 @@ def test_paging_parameters_cannot_be_overridden():
     with pytest.raises(ValueError):
         check_query_params({"$limit": 5})
     assert check_query_params({"$where": "x > 1"}) == {"$where": "x > 1"}
+
+
+@pytest.mark.parametrize("n", [0, 1, 5, 17, 40, 1000])
+@pytest.mark.parametrize("block", [1, 3, 1 << 20])
+def test_newest_rows_matches_a_full_sort(spark, n, block):
+    from farebox.operators.slicing import newest_rows
+
+    # One hot hour holds most rows; sequence numbers have gaps; two rows lack a timestamp.
+    hot = [(seq, "2024-01-02 05:00:00") for seq in range(0, 60, 2)]
+    rest = [(100 + i, f"2024-01-0{1 + i % 3} 0{i % 4}:00:00") for i in range(12)]
+    nulls = [(200, None), (201, None)]
+    data = hot + rest + nulls
+    df = spark.createDataFrame(data, "src_seq long, ts string").withColumn("ts", F.col("ts").cast("timestamp_ntz"))
+    got = [(r.src_seq, r["rank"]) for r in newest_rows(df, n, "ts", seq_block=block).orderBy("rank").collect()]
+    ordered = sorted((r for r in data if r[1] is not None), key=lambda r: (-int(r[1].replace("-", "").replace(":", "").replace(" ", "")), r[0]))
+    want = [(seq, i + 1) for i, (seq, _) in enumerate(ordered[:n])]
+    assert got == want
