@@ -4,11 +4,11 @@
 rows through one task: a histogram of rows per distinct timestamp (one row per
 hour for hourly feeds, so bounded by the time span, never by the row count)
 gives every timestamp the number of rows newer than it; a timestamp whose
-newer-count is already N holds no kept rows.  Inside a timestamp, rows are
-counted per block of consecutive sequence numbers, so the rows before each
-block are known from a second small histogram, and exact ranks come from a
-window over one block at a time: even a timestamp holding a third of all rows
-is ranked by many tasks.
+newer-count is already N holds no kept rows.  The histogram counts rows per
+timestamp and block of consecutive sequence numbers, so a running sum over it
+gives every block the number of rows ranked before it, and exact ranks come
+from a window over one block at a time: even a timestamp holding a third of
+all rows is ranked by many tasks.
 """
 
 from __future__ import annotations
@@ -19,8 +19,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-# Largest cap for which the newest-N histograms (one row per kept timestamp
-# or block) are broadcast.
+# Largest cap for which the kept newest-N histogram rows (one per block) are
+# broadcast.
 MAX_BROADCAST_N = 1_000_000
 
 # Rows of one timestamp are ranked in blocks of this many consecutive
@@ -50,27 +50,20 @@ def newest_rows(
     """
     rows = df.where(F.col(ts_col).isNotNull()).withColumn("_blk", F.floor(F.col(seq_col) / F.lit(seq_block)))
     blocks = rows.groupBy(ts_col, "_blk").agg(F.count(F.lit(1)).alias("_rows"))
-    newer = Window.orderBy(F.col(ts_col).desc()).rowsBetween(Window.unboundedPreceding, -1)
-    stamps = (
-        blocks.groupBy(ts_col)
-        .agg(F.sum("_rows").alias("_rows"))
-        .withColumn("_newer", F.coalesce(F.sum("_rows").over(newer), F.lit(0)))
-        .where(F.col("_newer") < n)
-        .select(ts_col, "_newer")
-    )
-    # Every kept timestamp and block holds a row with fewer than n rows ranked
-    # before it, so at most n of each survive: both sides are bounded by n and
-    # broadcast without counting them first; a very large n keeps shuffle joins.
-    small = (lambda d: F.broadcast(d)) if n <= MAX_BROADCAST_N else (lambda d: d)
-    earlier = Window.partitionBy(ts_col).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    # Blocks in rank order (newest timestamp first, then by sequence), each
+    # with the number of rows ranked before it.
+    before = Window.orderBy(F.col(ts_col).desc(), F.col("_blk").asc()).rowsBetween(Window.unboundedPreceding, -1)
     kept_blocks = (
-        blocks.join(small(stamps), ts_col)
-        .withColumn("_before", F.col("_newer") + F.coalesce(F.sum("_rows").over(earlier), F.lit(0)))
+        blocks.withColumn("_before", F.coalesce(F.sum("_rows").over(before), F.lit(0)))
         .where(F.col("_before") < n)
         .select(ts_col, "_blk", "_before")
     )
+    # Every kept block holds a row with fewer than n rows ranked before it, so
+    # at most n blocks survive: the side is bounded by n and broadcast without
+    # counting it first; a very large n keeps a shuffle join.
+    side = F.broadcast(kept_blocks) if n <= MAX_BROADCAST_N else kept_blocks
     within = Window.partitionBy(ts_col, "_blk").orderBy(F.col(seq_col).asc())
-    ranked = rows.join(small(kept_blocks), [ts_col, "_blk"])
+    ranked = rows.join(side, [ts_col, "_blk"])
     ranked = ranked.withColumn(rank_col, F.col("_before") + F.row_number().over(within))
     return ranked.where(F.col(rank_col) <= n).drop("_before", "_blk")
 
