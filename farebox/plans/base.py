@@ -41,10 +41,12 @@ def typed_ridership(raw: DataFrame) -> DataFrame:
 
 def clean_ridership_with_seq(raw: DataFrame, cutoff: str | None = RIDERSHIP_CUTOFF) -> DataFrame:
     """Valid ridership since ``cutoff``, earliest arrival per key, ``src_seq`` kept."""
-    valid = valid_rows(typed_ridership(raw))
+    typed = typed_ridership(raw)
     if cutoff is not None:
-        valid = filter_since(valid, "transit_timestamp", cutoff)
-    return first_per_key(valid, schemas.RIDERSHIP_KEY)
+        # Rows before the cutoff are out of scope: drop them before the
+        # validity checks run on them.
+        typed = filter_since(typed, "transit_timestamp", cutoff)
+    return first_per_key(valid_rows(typed), schemas.RIDERSHIP_KEY)
 
 
 def clean_ridership(raw: DataFrame, cutoff: str | None = RIDERSHIP_CUTOFF) -> DataFrame:

@@ -50,9 +50,7 @@ def matched_daily_rows(spark: SparkSession, data_dir: str, cutoff: str = RIDERSH
     Columns: transit_date, transit_timestamp, station_complex, historical,
     provider_available, ridership.
     """
-    valid = filter_since(
-        valid_rows(typed_ridership(read_ridership_records(spark, data_dir))), "transit_timestamp", cutoff
-    )
+    valid = valid_rows(filter_since(typed_ridership(read_ridership_records(spark, data_dir)), "transit_timestamp", cutoff))
     flags = profile_for_join(spark, data_dir, *STATUS)
     matched = valid.select("src_seq", *schemas.RIDERSHIP_KEY, "ridership").join(flags, "station_complex")
     # Flags depend on the complex alone, so grouping by them beside the key

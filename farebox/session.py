@@ -24,17 +24,19 @@ def checkpoint_root(spark: SparkSession) -> str:
     storage, since a machine-local folder would vanish with its executor.
     """
     sc = spark.sparkContext
+    installed = sc.getCheckpointDir()
     root = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
-    if not root:
-        root = sc.getCheckpointDir()
-        if root:
-            return root.rstrip("/")
-    if not root:
-        if not sc.master.startswith("local"):
-            raise ValueError("set spark.checkpoint.dir to a folder on shared storage")
-        root = tempfile.mkdtemp(prefix="farebox-")
+    if root:
+        if not installed:
+            sc.setCheckpointDir(root)
+        return root.rstrip("/")
+    if installed:
+        return installed.rstrip("/")
+    if not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder on shared storage")
+    root = tempfile.mkdtemp(prefix="farebox-")
     sc.setCheckpointDir(root)
-    return root.rstrip("/")
+    return root
 
 
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
