@@ -111,18 +111,6 @@ def typed_value(kind: str, c: Column) -> Column:
     raise ValueError(f"unknown column kind {kind!r}")
 
 
-def bad_value(kind: str, c: Column) -> Column | None:
-    if kind == "boolean":
-        return fx.yes_no_bad(c)
-    if kind == "double":
-        return fx.to_double_bad(c)
-    if kind == "timestamp":
-        return fx.to_timestamp_bad(c)
-    if kind == "point":
-        return fx.geojson_point_bad(c)
-    return None
-
-
 def _failure(column: str, reason: str, raw: Column) -> Column:
     return F.struct(
         F.lit(column).alias("column"),
