@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox import schemas
-from farebox.operators.joins import broadcast_if_small
 from farebox.plans.base import (
     CLEAN_RIDERSHIP_SQL,
     COVERAGE_ROWS_SQL,
@@ -73,8 +72,10 @@ def ridership_by_carrier(spark: SparkSession, data_dir: str) -> DataFrame:
             F.array(*[F.struct(F.lit(c).alias("carrier"), F.col(c).alias("served")) for c in schemas.CARRIERS])
         ).alias("s"),
     ).where(F.col("s.served")).select("station_complex", F.col("s.carrier").alias("carrier"))
+    # One total per complex: adaptive execution broadcasts it once its size
+    # is measured; counting it first would run the ridership plan twice.
     totals = complex_ridership(spark, data_dir)
-    joined = stacked.join(broadcast_if_small(totals), "station_complex", "left")
+    joined = stacked.join(totals, "station_complex", "left")
     return joined.groupBy("carrier").agg(
         F.count(F.lit(1)).alias("complexes"), F.sum("ridership").alias("ridership")
     )
