@@ -7,11 +7,9 @@ result to the shared checkpoint folder and starts the next one from there.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
-from farebox.llm import simhash, toxicity
+from farebox.llm import bpe, decontamination, repeats, simhash, toxicity
 from farebox.llm.common import documents, id_remainder, written
 from farebox.sources.tables import read_table
 
@@ -27,9 +25,27 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     return simhash.keep_one_per_group(docs)
 
 
+def drop_repeated_strings(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Cuts later copies of repeated 200-byte strings out of the texts; the first copy stays."""
+    return repeats.drop_repeats(docs)
+
+
+def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Drops the documents that hold a benchmark item."""
+    return decontamination.drop_contaminated(docs, read_table(spark, data_dir, "benchmark"))
+
+
+def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Encodes and decodes the texts, and returns token counts and digests."""
+    return bpe.token_digests(docs)
+
+
 STAGES = [
     ("toxicity", drop_toxic),
     ("near_duplicates", drop_near_duplicates),
+    ("repeated_strings", drop_repeated_strings),
+    ("decontamination", drop_contaminated),
+    ("tokens", encode),
 ]
 
 
