@@ -201,7 +201,8 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, keep_first: bool = Tru
     not reported; otherwise every occurrence is.  Spans may overlap.
     """
     runs = _runs(docs, length)
-    often = runs.groupBy("anchor").count().where("count > 1").select("anchor")
+    # Written first, so that the join reads two plain shuffles and Spark can split a frequent anchor.
+    often = written(runs.groupBy("anchor").count().where("count > 1").select("anchor"), "shared-anchors")
     shared = written(runs.join(often, "anchor"), "shared-runs")
     # Runs with the same bytes make one class; only its first run is compared with other classes.
     place = F.struct("doc_id", "text_key", "start")
