@@ -66,10 +66,10 @@ def fit(
 ) -> BoostedTrees:
     """Second-order boosting of the logistic loss.
 
-    Every fourth row is held back from the trees and fits the calibration, so
-    that it sees margins the trees have not learned by heart.
+    A random quarter of the rows is held back from the trees and fits the
+    calibration, so that it sees margins the trees have not learned by heart.
     """
-    held = np.arange(len(y)) % 4 == 3
+    held = np.random.default_rng(1).permutation(len(y)) % 4 == 3
     edges = [np.unique(np.quantile(x[:, j], np.linspace(0, 1, bins + 1)[1:-1])) for j in range(x.shape[1])]
     codes, target = _binned(x[~held], edges), y[~held].astype(float)
     rate_1 = (target.sum() + 0.5) / (len(target) + 1)

@@ -70,7 +70,7 @@ class QualityModel:
 
 def co_train(views: list[np.ndarray], labels: np.ndarray) -> list[boosted_trees.BoostedTrees]:
     """Fits a classifier per view; ``labels`` is -1 where unknown."""
-    known = np.flatnonzero(labels >= 0)
+    known = np.random.default_rng(2).permutation(np.flatnonzero(labels >= 0))
     held, start = known[::5], np.setdiff1d(known, known[::5])
     own = [labels.copy() for _ in views]
     for y in own:
