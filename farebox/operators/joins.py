@@ -26,8 +26,3 @@ def broadcast_if_small(small: DataFrame, max_rows: int = DEFAULT_MAX_BROADCAST_R
     if probe.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(small)
     return small
-
-
-def join_small(large: DataFrame, small: DataFrame, on, how: str = "inner", max_rows: int = DEFAULT_MAX_BROADCAST_ROWS) -> DataFrame:
-    """Join ``large`` to a lookup side, broadcasting the side when its size allows."""
-    return large.join(broadcast_if_small(small, max_rows), on, how)

@@ -330,14 +330,22 @@ def upsert_ridership_corrections(spark: SparkSession, data_dir: str, store: Tran
 
 
 def append_corrections(store: TransitStore, corrections: DataFrame) -> DataFrame:
-    """Append valid correction rows whose key is new; the first by correction id wins."""
+    """Append valid correction rows whose key is new; the first by correction id wins.
+
+    A null or unparsable key or value rejects the row, with its first such column and the text sent.
+    """
+    columns = [*schemas.RIDERSHIP_KEY, "ridership", "transfers"]
     typed = typed_corrections(corrections)
-    rejects = typed.where(~F.col("_valid")).select(
+    first_bad = F.coalesce(*[F.when(F.col(c).isNull(), F.lit(c)) for c in columns])
+    typed = typed.withColumn("_valid", F.col("_valid") & first_bad.isNull())
+    bad = typed.where(~F.col("_valid")).select("correction_id", first_bad.alias("column"))
+    sent = corrections.select("correction_id", *columns).join(bad, "correction_id")
+    rejects = sent.select(
         F.lit("corrections").alias("source"),
         F.col("correction_id").alias("src_seq"),
-        F.lit(None).cast("string").alias("column"),
+        "column",
         F.lit("bad_correction").alias("reason"),
-        F.lit(None).cast("string").alias("raw_value"),
+        F.coalesce(*[F.when(F.col("column") == c, F.col(c)) for c in columns]).alias("raw_value"),
     )
     store.write_rejects(SUBWAY_RIDERSHIP, rejects)
     valid = typed.where("_valid").drop("_valid", "batch_id")

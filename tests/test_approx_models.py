@@ -88,6 +88,13 @@ def test_forecast_repeats_a_steady_weekly_pattern(spark):
         assert r.forecast_date > start + dt.timedelta(days=69)
 
 
+def test_forecast_covers_complexes_that_stopped_reporting(spark):
+    start = dt.datetime(2024, 1, 1)
+    rows = [("A", start + dt.timedelta(days=i), 10.0) for i in range(100)] + [("old", start, 4.0)]
+    got = models.forecast_from_daily(_daily(spark, rows)).collect()
+    assert sorted((r.station_complex, r.forecast) for r in got) == [("A", 10.0)] * 14 + [("old", 4.0)] * 14
+
+
 def test_anomaly_model_flags_an_injected_spike(spark):
     rnd = random.Random(7)
     start = dt.datetime(2024, 1, 1)

@@ -123,7 +123,7 @@ def test_append_skip_conflicts_matches_replay(spark, data_dir):
     table = _seed(con)
     for c in _corrections(con):
         k = (c[3], c[4], c[5], c[6])
-        if _row_ok(c) and k not in table:
+        if _row_ok(c) and None not in (c[8], c[10]) and k not in table:
             table[k] = _new_row(k, c[8], c[10])
     got = loads.append_corrections_skip_conflicts(spark, data_dir)
     assert normalized(spark_rows(got)[0]) == _as_rows(table)
