@@ -28,7 +28,7 @@ RANK, SPARE = 64, 16
 #: Words in a block; a passage is three blocks, and passages start at every block.
 BLOCK, BLOCKS = 16, 3
 #: Least cosine of a candidate of at least two blocks, least share of the item's words in order, and of the answer's words.
-COSINE, IN_ORDER, ANSWER = 0.5, 0.6, 0.5
+COSINE, IN_ORDER, ANSWER = 0.5, 0.7, 0.5
 #: Words in over this share of documents weigh nothing.
 COMMON = 0.1
 #: Items looked for in one pass over the documents; more take more passes.
@@ -65,9 +65,14 @@ class Item:
 
     def leaks_into(self, window: list[bytes]) -> float:
         """The share of words in order if the item counts as leaked there, else 0."""
+        present = set(window)
+        # Words in order are at most the words present, which are quicker to count.
+        if sum(map(present.__contains__, self.words)) < IN_ORDER * len(self.words):
+            return 0.0
+        if len(self.answer & present) < ANSWER * len(self.answer):
+            return 0.0
         share = self.in_order(window)
-        held = len(self.answer.intersection(window)) >= ANSWER * len(self.answer)
-        return share if share >= IN_ORDER and held else 0.0
+        return share if share >= IN_ORDER else 0.0
 
 
 @dataclass
