@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from farebox.functions.json_text import is_whole
+
 # Accepted Yes/No spellings after trimming and lower-casing: the prefixes of
 # "yes" and "true", "on" and "1" are true; the prefixes of "no" and "false",
 # "of", "off" and "0" are false.
@@ -32,6 +34,10 @@ _POINT_PREFIX = '{"type":"Point","coordinates":['
 _POINT_SUFFIX = "]}"
 _COMPACT_POINT = r'^\{"type":"Point","coordinates":\[' + _JSON_NUMBER + "," + _JSON_NUMBER + r"\]\}$"
 _COMPACT_EMPTY_POINT = '{"type":"Point","coordinates":[]}'
+# The same geometry with its coordinates left as text, to tell none from unreadable ones.
+_GEOJSON_TEXT = "type string, coordinates string"
+_NO_OR_TWO_NUMBERS = r"^\[(?:" + _JSON_NUMBER + "," + _JSON_NUMBER + r")?\]$"
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -91,9 +97,9 @@ def geojson_kind(c: Column | str) -> Column:
     reaches the JSON parser.
     """
     c = _col(c)
-    parsed = F.from_json(c, _GEOJSON)
+    parsed = F.from_json(c, _GEOJSON_TEXT)
     coords = parsed["coordinates"]
-    is_point = (parsed["type"] == "Point") & (coords.isNull() | F.size(coords).isin(0, 2))
+    is_point = (parsed["type"] == "Point") & (coords.isNull() | coords.rlike(_NO_OR_TWO_NUMBERS)) & is_whole(c)
     return (
         F.when(c.rlike(_COMPACT_POINT), F.lit("compact"))
         .when(_geo_missing(c), F.lit("missing"))

@@ -178,10 +178,10 @@ def valid_rows(typed: DataFrame) -> DataFrame:
     return typed.where(F.col("_reject").isNull()).drop("_reject")
 
 
-def quarantine(typed: DataFrame, source: str, seq: str = "src_seq") -> DataFrame:
+def quarantine(typed: DataFrame, source: Column | str, seq: str = "src_seq") -> DataFrame:
     """Rejected records: source, arrival position, first failing column, reason, raw text."""
     return typed.where(F.col("_reject").isNotNull()).select(
-        F.lit(source).alias("source"),
+        (F.lit(source) if isinstance(source, str) else source).alias("source"),
         F.col(seq).cast("bigint").alias("src_seq"),
         F.col("_reject.column").alias("column"),
         F.col("_reject.reason").alias("reason"),

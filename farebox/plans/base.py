@@ -142,10 +142,16 @@ def _sql_num_ok(c: str) -> str:
 
 
 def _sql_geo_kind(c: str) -> str:
+    numbers = "('UBIGINT', 'BIGINT', 'DOUBLE')"
     return (
         f"CASE WHEN {c} IS NULL OR trim({c}) = 'null' THEN 'missing' "
-        f"WHEN json_valid({c}) AND json_extract_string({c}, '$.type') = 'Point' "
-        f"AND coalesce(json_array_length(json_extract({c}, '$.coordinates')), 0) IN (0, 2) THEN 'point' "
+        f"WHEN NOT json_valid({c}) THEN 'bad' "
+        f"WHEN json_extract_string({c}, '$.type') IS DISTINCT FROM 'Point' THEN 'bad' "
+        f"WHEN coalesce(json_type({c}, '$.coordinates'), 'NULL') = 'NULL' THEN 'point' "
+        f"WHEN json_type({c}, '$.coordinates') <> 'ARRAY' THEN 'bad' "
+        f"WHEN json_array_length({c}, '$.coordinates') = 0 THEN 'point' "
+        f"WHEN json_array_length({c}, '$.coordinates') = 2 AND json_type({c}, '$.coordinates[0]') IN {numbers} "
+        f"AND json_type({c}, '$.coordinates[1]') IN {numbers} THEN 'point' "
         "ELSE 'bad' END"
     )
 

@@ -76,9 +76,14 @@ def ridership_by_carrier(spark: SparkSession, data_dir: str) -> DataFrame:
     # is measured; counting it first would run the ridership plan twice.
     totals = complex_ridership(spark, data_dir)
     joined = stacked.join(totals, "station_complex", "left")
-    return joined.groupBy("carrier").agg(
+    per_carrier = joined.groupBy("carrier").agg(
         F.count(F.lit(1)).alias("complexes"), F.sum("ridership").alias("ridership")
     )
+    # A carrier that serves no complex still has its row.
+    carriers = spark.createDataFrame([(c,) for c in schemas.CARRIERS], "carrier string")
+    return carriers.join(per_carrier, "carrier", "left").select(
+        "carrier", F.coalesce("complexes", F.lit(0)).cast("bigint").alias("complexes"), "ridership"
+    )
 
 
 # Reference SQL (DuckDB, raw tables registered as views under their names).
@@ -118,6 +123,7 @@ pairs AS (
   UNION ALL SELECT station_complex, 't_mobile' FROM served WHERE t_mobile
   UNION ALL SELECT station_complex, 'verizon' FROM served WHERE verizon),
 totals AS (SELECT station_complex, sum(ridership) AS ridership FROM clean GROUP BY 1)
-SELECT carrier, count(*) AS complexes, sum(t.ridership) AS ridership
-FROM pairs p LEFT JOIN totals t USING (station_complex) GROUP BY carrier
+SELECT carrier, count(p.station_complex) AS complexes, sum(t.ridership) AS ridership
+FROM (VALUES ('att'), ('sprint'), ('t_mobile'), ('verizon')) c(carrier)
+LEFT JOIN pairs p USING (carrier) LEFT JOIN totals t USING (station_complex) GROUP BY carrier
 """

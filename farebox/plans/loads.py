@@ -45,8 +45,16 @@ from farebox.plans.base import (
 )
 from farebox.plans.daily import daily_by_status
 from farebox.plans.slices import DEFAULT_NEWEST_ROWS, newest_raw_rows
+from farebox.session import cut_lineage
 from farebox.sinks.store import DAILY_AGGREGATE, SUBWAY_RIDERSHIP, WIFI_LOCATIONS, TransitStore
-from farebox.sources.pages import latest_fetches, page_records, pages_before_first_empty
+from farebox.sources.pages import (
+    latest_fetches,
+    page_elements,
+    page_source,
+    pages_before_first_empty,
+    record_fields,
+    unreadable_elements,
+)
 from farebox.sources.tables import read_corrections, read_feed_pages, read_ridership_records, read_wifi_records
 
 Transform = Callable[[DataFrame], DataFrame]
@@ -90,11 +98,12 @@ def load_dataset(
         df = default_empty_point(df, point_column)
     if transform is not None:
         df = df.transform(transform)
-    typed = cast_with_rejects(df, spec)
+    # The quarantine and the insert both read the typed records: type them once.
+    typed = cut_lineage(cast_with_rejects(df, spec))
     store.write_rejects(table, quarantine(typed, source or table))
     batch = first_per_key(valid_rows(typed), list(spec.key)).drop("src_seq")
     if skip_on_conflict:
-        store.insert_skip_conflicts(table, batch)
+        store.insert_skip_conflicts(table, batch, validated=True)
     else:
         store.upsert(table, batch)
     return store.table(table)
@@ -197,26 +206,37 @@ def _seed_history(spark: SparkSession, data_dir: str, store: TransitStore) -> No
         store.append_by_name(SUBWAY_RIDERSHIP, clean_ridership(read_ridership_records(spark, data_dir)))
 
 
-def feed_batch(pages: DataFrame) -> DataFrame:
-    """Feed records of the pages a batch load reads, with ``src_seq`` in record order.
+# Record order of a batch of pages: page offset, then position in the page.
+FEED_ORDER = ("page_offset", "position", "resource_id")
+
+
+def batch_pages(pages: DataFrame) -> DataFrame:
+    """The landed pages a batch load reads.
 
     Per (resource, offset) the latest fetch counts; each resource is read in
     offset order up to, not including, its first empty page.
     """
     chosen = pages_before_first_empty(latest_fetches(pages)).select("page_id")
-    records = page_records(pages.join(chosen, "page_id", "left_semi"))
-    # Record order is page offset, then position in the page.
-    return records.withColumn(
-        "src_seq", F.col("page_offset") * F.lit(1 << 20) + F.col("position")
-    ).drop("page_id", "resource_id", "page_offset", "position")
+    return pages.join(chosen, "page_id", "left_semi")
+
+
+def typed_feed(records: DataFrame) -> DataFrame:
+    """Page records typed as the ridership table, with their place in the feed."""
+    return cast_with_rejects(records, RIDERSHIP_SPEC, keep=("page_id", *FEED_ORDER))
+
+
+def first_feed_records(typed: DataFrame) -> DataFrame:
+    """Per key the first valid record in ``FEED_ORDER``, in the table's columns."""
+    return first_per_key(valid_rows(typed), schemas.RIDERSHIP_KEY, FEED_ORDER).select(*schemas.RIDERSHIP_COLUMNS)
 
 
 def ingest_pages(store: TransitStore, pages: DataFrame) -> DataFrame:
     """Append the landed pages' records whose key is new; rejects go to the quarantine."""
-    typed = cast_with_rejects(feed_batch(pages), RIDERSHIP_SPEC)
-    store.write_rejects(SUBWAY_RIDERSHIP, quarantine(typed, "feed"))
-    batch = first_per_key(valid_rows(typed), schemas.RIDERSHIP_KEY).drop("src_seq")
-    store.insert_skip_conflicts(SUBWAY_RIDERSHIP, batch)
+    elements = cut_lineage(page_elements(batch_pages(pages)))
+    typed = typed_feed(record_fields(elements))
+    rejects = quarantine(typed, page_source(), "position").unionByName(unreadable_elements(elements))
+    store.write_rejects(SUBWAY_RIDERSHIP, rejects)
+    store.insert_skip_conflicts(SUBWAY_RIDERSHIP, first_feed_records(typed), validated=True)
     return store.table(SUBWAY_RIDERSHIP)
 
 
@@ -316,8 +336,17 @@ def final_corrections(typed: DataFrame) -> DataFrame:
 
 
 def upsert_corrections(store: TransitStore, corrections: DataFrame) -> DataFrame:
-    """Merge correction batches in batch order; failing batches change nothing."""
+    """Merge correction batches in batch order; failing batches change nothing and are quarantined with the reason."""
     typed = typed_corrections(corrections)
+    failed = batch_verdicts(typed).where(F.col("reject_reason").isNotNull())
+    store.write_rejects(
+        SUBWAY_RIDERSHIP,
+        failed.select(
+            F.lit("correction batch").alias("source"),
+            F.col("batch_id").alias("src_seq"),
+            F.col("reject_reason").alias("reason"),
+        ),
+    )
     store.upsert(SUBWAY_RIDERSHIP, final_corrections(typed), ["ridership", "transfers"])
     return store.table(SUBWAY_RIDERSHIP)
 
@@ -350,7 +379,7 @@ def append_corrections(store: TransitStore, corrections: DataFrame) -> DataFrame
     store.write_rejects(SUBWAY_RIDERSHIP, rejects)
     valid = typed.where("_valid").drop("_valid", "batch_id")
     batch = first_per_key(valid, schemas.RIDERSHIP_KEY, ("correction_id",)).drop("correction_id")
-    store.insert_skip_conflicts(SUBWAY_RIDERSHIP, batch)
+    store.insert_skip_conflicts(SUBWAY_RIDERSHIP, batch, validated=True)
     return store.table(SUBWAY_RIDERSHIP)
 
 

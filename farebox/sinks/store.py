@@ -143,9 +143,10 @@ class TransitStore:
         self._create(self.qualified(table), schema, keys, self._new_location(table))
 
     def reset_tables(self) -> None:
-        """Create the namespaces if absent and recreate both keyed tables empty (a full reload)."""
+        """Create the namespaces if absent and recreate the keyed tables and their quarantines empty."""
         self.create_namespaces()
         for t in self.tables:
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(f'{t}_rejects')}")
             self.create_table(t, replace=True)
 
     def ensure_tables(self) -> None:
@@ -160,13 +161,16 @@ class TransitStore:
         schema = self.tables[table][0] if table in self.tables else self.table(table).schema
         align_by_name(df, schema).write.insertInto(self.qualified(table))
 
-    def insert_skip_conflicts(self, table: str, batch: DataFrame) -> None:
+    def insert_skip_conflicts(self, table: str, batch: DataFrame, validated: bool = False) -> None:
         """Insert batch rows whose key is not stored yet; stored rows win.
 
         The batch must already hold one row per key (earliest arrival kept).
+        ``validated`` says that rows without a whole key are gone already,
+        which saves running the batch once more to look for them.
         """
-        schema, keys = self.tables[table]
-        require_keys(batch, keys)
+        _, keys = self.tables[table]
+        if not validated:
+            require_keys(batch, keys)
         stored = self.table(table).select(*keys)
         self.append_by_name(table, batch.join(stored, keys, "left_anti"))
 
@@ -205,14 +209,20 @@ class TransitStore:
         self.replace_contents(table, merged)
 
     def write_rejects(self, table: str, rejects: DataFrame) -> None:
-        """Append rejected records to ``<table>_rejects`` beside the table."""
+        """Append rejected records to ``<table>_rejects`` beside the table.
+
+        A record, known by its source and place there, is held once however often it is loaded.
+        """
         name = self.qualified(f"{table}_rejects")
-        if not self.spark.catalog.tableExists(name):
+        if self.spark.catalog.tableExists(name):
+            held = self.rejects(table).select("source", "src_seq")
+            rejects = rejects.join(held, ["source", "src_seq"], "left_anti")
+        else:
             self._create(name, schemas.QUARANTINE, None, self._new_location(f"{table}_rejects"))
         align_by_name(rejects, schemas.QUARANTINE).write.insertInto(name)
 
     def rejects(self, table: str) -> DataFrame:
-        return self.spark.table(self.qualified(f"{table}_rejects"))
+        return self.table(f"{table}_rejects")
 
     # -- the stored aggregate -----------------------------------------------------
 

@@ -22,6 +22,13 @@ GEOMETRY_TEXTS = [
     '{"type":"Point","coordinates":[1]}',
     '{"type":"LineString","coordinates":[[1,2],[3,4]]}',
     '{"type":"Point","coordinates":[1,2]',
+    '{"type":"Point","coordinates":null}',
+    '{"type":"Point","coordinates":"oops"}',
+    '{"type":"Point","coordinates":["1","2"]}',
+    '{"type":"Point","coordinates":[[1,2],[3,4]]}',
+    '{"type":"Point","coordinates":[null,null]}',
+    '{"type":"Point","coordinates":[1,2]} and more',
+    ' { "type" : "Point" , "coordinates" : [ 1.50 , 2 ] } ',
     "not json",
     "",
     "null",
@@ -43,7 +50,7 @@ def expected_point(text):
     coords = doc.get("coordinates")
     if coords is None or coords == []:
         return "point", None, None
-    if len(coords) != 2:
+    if not isinstance(coords, list) or len(coords) != 2 or not all(type(x) in (int, float) for x in coords):
         return "bad", None, None
     return "point", float(coords[0]), float(coords[1])
 

@@ -93,6 +93,42 @@ def test_page_window_stops_at_a_gap_and_uses_the_latest_fetch(spark):
     assert got == [0, 10]
 
 
+# Page bodies made up for the tests: broken neighbours, a cut-off record, numbers in unusual spellings.
+BROKEN_BODIES = [
+    '[{"ridership":12.50,"transfers":1e3,"borough":"a, \\"{5}\\": 7"},5,{"ridership":-0.10,"georeference":{"type":"Point","coordinates":[1.50,2]}}]',
+    '[{"ridership":"1"}, {"ridership":2},{"ridership":3,"bor',
+    '[{"ridership":1 2},{"ridership":"7"}, null]',
+    '{"error":true',
+    " [ ] ",
+]
+
+
+def test_a_broken_element_leaves_its_neighbours_alone(spark):
+    from farebox.sources.pages import page_elements, page_record_texts, page_records, unreadable_elements
+
+    pages = spark.createDataFrame([(i, "res", 0, b) for i, b in enumerate(BROKEN_BODIES)], "page_id long, resource_id string, page_offset long, body string")
+    got = {(r.page_id, r.position): (r.ridership, r.transfers, r.borough) for r in page_records(pages).collect()}
+    assert got == {
+        (0, 0): ("12.50", "1e3", 'a, "{5}": 7'),
+        (0, 2): ("-0.10", None, None),
+        (1, 0): ("1", None, None),
+        (1, 1): ("2", None, None),
+        (2, 1): ("7", None, None),
+    }
+    geo = page_records(pages).where("page_id = 0 AND position = 2").first().georeference
+    assert json.loads(geo) == {"type": "Point", "coordinates": [1.5, 2]}
+    bad = {(r.source, r.src_seq): r.raw_value for r in unreadable_elements(page_elements(pages)).collect()}
+    assert bad == {
+        ("feed page 0", 1): "5",
+        ("feed page 1", 2): '{"ridership":3,"bor',
+        ("feed page 2", 0): '{"ridership":1 2}',
+        ("feed page 2", 2): "null",
+        ("feed page 3", 0): '{"error":true',
+    }
+    texts = {(r.page_id, r.position): r.record for r in page_record_texts(pages).collect()}
+    assert texts.keys() == got.keys() and texts[1, 1] == '{"ridership":2}'
+
+
 def test_paging_parameters_cannot_be_overridden():
     with pytest.raises(ValueError):
         check_query_params({"$limit": 5})
