@@ -358,6 +358,20 @@ def upsert_ridership_corrections(spark: SparkSession, data_dir: str, store: Tran
     return upsert_corrections(store, read_corrections(spark, data_dir))
 
 
+def nightly_ridership_update(spark: SparkSession, data_dir: str, store: TransitStore | None = None) -> DataFrame:
+    """Take newly landed pages, then correction batches, into the ridership history and refresh the daily aggregate.
+
+    Running it again on the same input changes nothing; readers see the old
+    aggregate or the new one.
+    """
+    store = store or TransitStore.scratch(spark)
+    _seed_history(spark, data_dir, store)
+    load_wifi(store, read_wifi_records(spark, data_dir))
+    ingest_pages(store, read_feed_pages(spark, data_dir))
+    upsert_corrections(store, read_corrections(spark, data_dir))
+    return refresh_stored_aggregate(store)
+
+
 def append_corrections(store: TransitStore, corrections: DataFrame) -> DataFrame:
     """Append valid correction rows whose key is new; the first by correction id wins.
 

@@ -38,9 +38,11 @@ def test_rerun_adds_nothing_and_full_reload_reruns(spark, odd_dir):
     store = TransitStore.scratch(spark)
     first = normalized(spark_rows(loads.full_reload_and_refresh(spark, odd_dir, store))[0])
     wifi_rows = store.table(WIFI_LOCATIONS).count()
+    rejects = store.rejects(SUBWAY_RIDERSHIP).count(), store.rejects(WIFI_LOCATIONS).count()
     loads.load_wifi_locations(spark, odd_dir, store)
     loads.load_subway_ridership(spark, odd_dir, store)
     assert store.table(WIFI_LOCATIONS).count() == wifi_rows
+    assert (store.rejects(SUBWAY_RIDERSHIP).count(), store.rejects(WIFI_LOCATIONS).count()) == rejects
     again = normalized(spark_rows(loads.full_reload_and_refresh(spark, odd_dir, store))[0])
     assert first == again
     assert store.rejects(SUBWAY_RIDERSHIP).count() > 0
