@@ -13,7 +13,8 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import batched
+from itertools import batched, chain, repeat
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -84,13 +85,18 @@ class LatentIndex:
     projection: np.ndarray  # terms x rank, with the terms' weights in it
     vectors: np.ndarray  # items x rank, of length 1
 
+    def __post_init__(self) -> None:
+        self.own = [{self.terms[w] for w in i.words if w in self.terms} for i in self.items]
+        # An item with fewer of its terms around cannot have enough words in order.
+        self.least = [len(own) + ceil(IN_ORDER * len(i.words)) - len(i.words) for own, i in zip(self.own, self.items, strict=True)]
+
     def search(self, texts: list[str]) -> Iterator[tuple[int, int, float, float]]:
         """``text, item, cosine, share in order`` for every item found in every text."""
         split = [words_of(t) for t in texts]
         sizes = np.array([len(ws) for ws in split])
         # Empty blocks between texts keep passages inside one text.
         first = np.concatenate([[0], np.cumsum(-(-sizes // BLOCK) + BLOCKS)])
-        term = np.fromiter((self.terms.get(w, -1) for ws in split for w in ws), np.int64, sizes.sum())
+        term = np.fromiter(map(self.terms.get, chain.from_iterable(split), repeat(-1)), np.int64, sizes.sum())
         place = np.arange(len(term)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
         block = np.repeat(first[:-1], sizes) + place // BLOCK
         term, block = term[hit := term >= 0], block[hit]
@@ -106,9 +112,12 @@ class LatentIndex:
         share_of_passage = np.array([min(1.0, len(i.words) / (2 * BLOCK)) for i in self.items])
         at, item = np.nonzero(cosines >= COSINE * np.sqrt(share_of_passage))
         text = np.searchsorted(first, at, side="right") - 1
-        done = set()
-        for t, a, i in zip(text.tolist(), at.tolist(), item.tolist(), strict=True):
-            if (t, i) not in done:
+        reach = np.array([-(-len(i.words) // BLOCK) for i in self.items])[item]
+        before = np.searchsorted(block, np.arange(len(sums) + 1))  # terms before each block
+        low, high = before[np.maximum(at - reach, 0)], before[np.minimum(at + BLOCKS + reach, len(sums))]
+        terms, done = term.tolist(), set()
+        for t, a, i, lo, hi in zip(*(x.tolist() for x in (text, at, item, low, high)), strict=True):
+            if len(self.own[i].intersection(terms[lo:hi])) >= self.least[i] and (t, i) not in done:
                 start, around = (a - int(first[t])) * BLOCK, len(self.items[i].words)
                 window = split[t][max(0, start - around) : start + BLOCKS * BLOCK + around]
                 if share := self.items[i].leaks_into(window):
