@@ -47,6 +47,7 @@ from farebox.plans.daily import daily_by_status
 from farebox.plans.slices import DEFAULT_NEWEST_ROWS, newest_raw_rows
 from farebox.session import cut_lineage
 from farebox.sinks.store import DAILY_AGGREGATE, SUBWAY_RIDERSHIP, WIFI_LOCATIONS, TransitStore
+from farebox.sources.http import coverage_api_scan, ridership_api_scans
 from farebox.sources.pages import (
     latest_fetches,
     page_elements,
@@ -116,7 +117,11 @@ def load_wifi(store: TransitStore, raw: DataFrame, transform: Transform | None =
 
 
 def load_ridership(
-    store: TransitStore, raw: DataFrame, cutoff: str | None = RIDERSHIP_CUTOFF, cap: int | None = DEFAULT_NEWEST_ROWS
+    store: TransitStore,
+    raw: DataFrame,
+    cutoff: str | None = RIDERSHIP_CUTOFF,
+    cap: int | None = DEFAULT_NEWEST_ROWS,
+    source: str = "ridership",
 ) -> DataFrame:
     """Ridership: records since ``cutoff``, the newest ``cap`` of them, then the generic load.
 
@@ -127,7 +132,7 @@ def load_ridership(
         raw = newest_raw_rows(raw, cap, cutoff).drop("rank")
     elif cutoff is not None:
         raw = raw.where(fx.to_timestamp_ntz("transit_timestamp") >= F.lit(cutoff).cast("timestamp_ntz"))
-    return load_dataset(store, raw, RIDERSHIP_SPEC, SUBWAY_RIDERSHIP, source="ridership")
+    return load_dataset(store, raw, RIDERSHIP_SPEC, SUBWAY_RIDERSHIP, source=source)
 
 
 def stored_daily_aggregate(store: TransitStore) -> DataFrame:
@@ -142,20 +147,26 @@ def refresh_stored_aggregate(store: TransitStore) -> DataFrame:
     return store.table(DAILY_AGGREGATE)
 
 
-def run_full_reload(
-    spark: SparkSession,
-    data_dir: str,
+def reload_tables(
     store: TransitStore,
+    coverage: DataFrame,
+    feeds: dict[str, DataFrame],
     cutoff: str = RIDERSHIP_CUTOFF,
     cap: int | None = DEFAULT_NEWEST_ROWS,
     parallel: bool = True,
 ) -> DataFrame:
-    """Recreate both tables, load coverage and capped ridership, define and refresh the aggregate."""
+    """Recreate both tables, load coverage and ridership, define and refresh the aggregate.
+
+    ``feeds`` holds the ridership records by feed name, from landed tables or
+    from ``paged_scan``.  Feeds load in turn, so the first one with a key wins.
+    """
     store.reset_tables()
-    jobs = [
-        lambda: load_wifi(store, read_wifi_records(spark, data_dir)),
-        lambda: load_ridership(store, read_ridership_records(spark, data_dir), cutoff, cap),
-    ]
+
+    def load_feeds() -> None:
+        for name, records in feeds.items():
+            load_ridership(store, records, cutoff, cap, name)
+
+    jobs = [lambda: load_wifi(store, coverage), load_feeds]
     if parallel:
         # The two loads touch different tables; Spark runs their jobs side by side.
         with ThreadPoolExecutor(max_workers=2) as pool:
@@ -167,6 +178,19 @@ def run_full_reload(
     return refresh_stored_aggregate(store)
 
 
+def run_full_reload(
+    spark: SparkSession,
+    data_dir: str,
+    store: TransitStore,
+    cutoff: str = RIDERSHIP_CUTOFF,
+    cap: int | None = DEFAULT_NEWEST_ROWS,
+    parallel: bool = True,
+) -> DataFrame:
+    """``reload_tables`` from the landed tables of ``data_dir``."""
+    feeds = {"ridership": read_ridership_records(spark, data_dir)}
+    return reload_tables(store, read_wifi_records(spark, data_dir), feeds, cutoff, cap, parallel)
+
+
 # -- registered loads ------------------------------------------------------------
 
 
@@ -189,6 +213,15 @@ def full_reload_and_refresh(spark: SparkSession, data_dir: str, store: TransitSt
     return run_full_reload(spark, data_dir, store or TransitStore.scratch(spark))
 
 
+def api_reload_and_refresh(spark: SparkSession, data_dir: str, store: TransitStore | None = None) -> DataFrame:
+    """Full reload through the paged API reader, without a row cap; returns the stored daily aggregate.
+
+    Both reads end before a table is touched, so a failed request leaves the store as it was.
+    """
+    coverage, feeds = coverage_api_scan(spark, data_dir), ridership_api_scans(spark, data_dir)
+    return reload_tables(store or TransitStore.scratch(spark), coverage, feeds, cap=None)
+
+
 def refresh_daily_ridership_view(spark: SparkSession, data_dir: str, store: TransitStore | None = None) -> DataFrame:
     """Recompute the stored aggregate from the stored tables and swap it in; loads them first if absent."""
     store = store or TransitStore.scratch(spark)

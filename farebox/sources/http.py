@@ -28,6 +28,7 @@ import importlib
 import json
 import urllib.parse
 import urllib.request
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -99,6 +100,11 @@ class PagedJsonReader(DataSourceReader):
         self.transport = o.get("transport")
         self.transport_options = json.loads(o.get("transport_options", "{}"))
 
+    def values(self, record) -> list[str | None]:
+        """The record's fields as text; an element that is no object has none of them."""
+        known = record if isinstance(record, dict) else {}
+        return [_text(known.get(f)) for f in self.fields]
+
     def partitions(self):
         return [PageStripe(i, self.stripes) for i in range(self.stripes)]
 
@@ -118,7 +124,7 @@ class PagedJsonReader(DataSourceReader):
                 yield (offset, None, None, True, *([None] * len(self.fields)))
                 return
             for pos, rec in enumerate(records):
-                yield (offset, pos, offset + pos, False, *[_text(rec.get(f)) for f in self.fields])
+                yield (offset, pos, offset + pos, False, *self.values(rec))
             k += partition.count
 
 
@@ -220,8 +226,32 @@ def landed_pages_transport(
     return json.loads(body)
 
 
-def paged_api_scan(spark: SparkSession, data_dir: str, partitions: int = 4) -> DataFrame:
-    """Every landed feed replayed through the parallel paged reader, from offset 0 to its first empty page.
+def landed_rows_transport(
+    url: str, params: dict, headers: dict, auth, timeout: float, landed_rows: str = ""
+) -> list:
+    """Serve a page of a small landed table in arrival order, as the API that it came from does."""
+    import pyarrow.parquet as pq
+
+    rows = pq.read_table(landed_rows).sort_by("src_seq")
+    return rows.drop_columns("src_seq").slice(int(params["$offset"]), int(params["$limit"])).to_pylist()
+
+
+def coverage_api_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed coverage records replayed through the paged reader."""
+    from farebox.sources.tables import WIFI_RECORDS, table_path
+
+    return paged_scan(
+        spark,
+        "landed://coverage",
+        WIFI_RECORDS,
+        fields=list(schemas.WIFI_FIELDS),
+        transport="farebox.sources.http:landed_rows_transport",
+        transport_options={"landed_rows": table_path(data_dir, WIFI_RECORDS)},
+    )
+
+
+def ridership_api_scans(spark: SparkSession, data_dir: str, partitions: int = 4) -> dict[str, DataFrame]:
+    """Every landed ridership feed, by resource id, replayed from offset 0 to its first empty page.
 
     The landed fetches of ``data_dir`` stand in for the live API: each request
     is answered with the latest landed fetch of that offset, so the paging
@@ -231,10 +261,9 @@ def paged_api_scan(spark: SparkSession, data_dir: str, partitions: int = 4) -> D
     from farebox.sources.tables import FEED_PAGES, read_feed_pages, table_path
 
     pages = read_feed_pages(spark, data_dir)
-    feeds = pages.groupBy("resource_id").agg(F.max("page_size").alias("page_size")).collect()
-    out = None
-    for feed in feeds:
-        scan = paged_scan(
+    feeds = pages.groupBy("resource_id").agg(F.max("page_size").alias("page_size")).orderBy("resource_id").collect()
+    return {
+        feed.resource_id: paged_scan(
             spark,
             "landed://feed",
             feed.resource_id,
@@ -242,6 +271,12 @@ def paged_api_scan(spark: SparkSession, data_dir: str, partitions: int = 4) -> D
             partitions=partitions,
             transport="farebox.sources.http:landed_pages_transport",
             transport_options={"landed_pages": table_path(data_dir, FEED_PAGES)},
-        ).withColumn("resource_id", F.lit(feed.resource_id))
-        out = scan if out is None else out.unionByName(scan)
-    return out
+        )
+        for feed in feeds
+    }
+
+
+def paged_api_scan(spark: SparkSession, data_dir: str, partitions: int = 4) -> DataFrame:
+    """The records of every landed ridership feed as the parallel paged reader returns them."""
+    scans = ridership_api_scans(spark, data_dir, partitions)
+    return reduce(lambda a, b: a.unionByName(b), [scan.withColumn("resource_id", F.lit(feed)) for feed, scan in scans.items()])

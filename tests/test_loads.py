@@ -13,7 +13,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from farebox.plans import base, loads
-from farebox.sinks.store import SUBWAY_RIDERSHIP, WIFI_LOCATIONS, KeyViolation, TransitStore
+from farebox.plans.base import load_profile
+from farebox.plans.daily import daily_by_status
+from farebox.sinks.store import DAILY_AGGREGATE, SUBWAY_RIDERSHIP, WIFI_LOCATIONS, KeyViolation, TransitStore
+from farebox.sources.pages import page_elements, record_fields
+from farebox.sources.tables import read_feed_pages
 from tests.compare import assert_same_rows, normalized, spark_rows
 from tests.conftest import duck_for
 
@@ -274,3 +278,14 @@ def test_feed_vs_records_diff_matches_replay(spark, data_dir):
                          f[1] if f else None, r[1] if r else None))
     got = quality.feed_vs_records_diff(spark, data_dir)
     assert normalized(spark_rows(got)[0]) == normalized(want)
+
+
+def test_reload_through_the_api_reader_equals_the_landed_pages(spark, data_dir):
+    store = TransitStore.scratch(spark)
+    got = sorted(map(tuple, loads.api_reload_and_refresh(spark, data_dir, store).collect()), key=str)
+    pages = loads.batch_pages(read_feed_pages(spark, data_dir))
+    records = loads.first_feed_records(loads.typed_feed(record_fields(page_elements(pages))))
+    want = daily_by_status(records, load_profile(spark, data_dir))
+    assert got and got == sorted(map(tuple, want.select(*store.table(DAILY_AGGREGATE).columns).collect()), key=str)
+    again = loads.api_reload_and_refresh(spark, data_dir, store)
+    assert sorted(map(tuple, again.collect()), key=str) == got
