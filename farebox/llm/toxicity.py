@@ -58,7 +58,7 @@ def lexicon_of(labelled: DataFrame, size: int = LEXICON_SIZE) -> frozenset[str]:
         toxic, clean = Counter(), Counter()
         for batch in batches:
             for text, label in zip(texts_of(batch, "text"), batch.column("toxic").to_pylist(), strict=True):
-                (toxic if label else clean).update({*_terms(text), ""})
+                (toxic if label else clean).update(_terms(text))
         terms = [*(toxic.keys() | clean.keys())]
         yield pa.RecordBatch.from_pydict(
             {"term": terms, "toxic": [toxic[t] for t in terms], "clean": [clean[t] for t in terms]}
@@ -68,13 +68,10 @@ def lexicon_of(labelled: DataFrame, size: int = LEXICON_SIZE) -> frozenset[str]:
         labelled.select("text", "toxic").mapInArrow(count, "term string, toxic long, clean long")
         .groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     )
-    # The empty term counts the documents themselves; toxic documents bound what is read back.
-    top = counts.where("toxic >= 4").orderBy(F.desc("toxic"), "term")
-    totals = top.where("term = ''").first()
-    if totals is None:
-        return frozenset()
+    totals = labelled.agg(F.count_if(F.col("toxic") > 0).alias("toxic"), F.count_if(F.col("toxic") == 0).alias("clean")).first()
     ratio = (F.col("toxic") + 0.5) / (totals.toxic + 1) * (totals.clean + 1) / (F.col("clean") + 0.5)
-    return frozenset(r.term for r in top.where((ratio >= 20) & (F.col("term") != "")).limit(size).collect())
+    top = counts.where((F.col("toxic") >= 4) & (ratio >= 20)).orderBy(F.desc("toxic"), "term").limit(size)
+    return frozenset(r.term for r in top.collect())
 
 
 def features_of(text: str, lexicon: frozenset[str]) -> list[float]:
@@ -82,7 +79,8 @@ def features_of(text: str, lexicon: frozenset[str]) -> list[float]:
     words = WORD.findall(text.lower())
     n, size = max(len(words), 1), max(len(text), 1)
     stem_a, stem_b = STEMS
-    hits = [i for i, w in enumerate(words) if w in lexicon or f"{w[:stem_b]}*" in lexicon or f"{w[:stem_a]}*" in lexicon]
+    listed = {w for w in set(words) if w in lexicon or f"{w[:stem_b]}*" in lexicon or f"{w[:stem_a]}*" in lexicon}
+    hits = [i for i, w in enumerate(words) if w in listed] if listed else []
     near = sum(not SECOND_PERSON.isdisjoint(words[max(0, i - 3) : i + 4]) for i in hits)
     raw = text.encode("utf-8", "replace")
     return [
