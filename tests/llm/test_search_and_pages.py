@@ -23,6 +23,15 @@ def test_finds_copied_and_reworded_items_only(spark, frame):
     assert decontamination.find_leaks(frame(docs), benchmark.where("false")).count() == 0
 
 
+def test_finds_items_that_keep_two_thirds_of_their_words(spark, frame):
+    items = [(i, prose(700 + i, 40)) for i in range(20)]
+    reworded = [" ".join(w for k, w in enumerate(text.split()) if k * 13 % 20 < 13) for _, text in items]  # 26 of 40 words
+    docs = [(i, f"{prose(i, 60)} {text} {prose(50 + i, 60)}") for i, text in enumerate(reworded)]
+    found = decontamination.find_leaks(frame(docs), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(i, i) for i in range(20)}
+    assert all(0.6 < r.in_order < 0.75 for r in found)
+
+
 def test_entropy_of_each_window_matches_its_byte_counts():
     raw = np.random.default_rng(1).integers(97, 110, 600).astype(np.uint8)
     classes = rare_features.entropy_classes(raw)
