@@ -1,11 +1,11 @@
 """Finds benchmark items inside documents, copied or paraphrased, by latent semantic retrieval.
 
 Benchmark items and document passages become TF-IDF vectors over the items'
-words, weighted by how few documents hold a word.  A randomised singular value
-decomposition, summed over partitions, gives a small latent space.  Passages
-that point the same way as an item there are candidates; a candidate counts as a
-leak if most of the item's words follow in order in the document and the answer
-is there too.
+words, weighted by how few documents hold a word.  Randomised singular value
+decompositions, summed over partitions, give small latent spaces, each for so few
+items that every item keeps enough of its length.  Passages that point the same
+way as an item there are candidates; a candidate counts as a leak if most of the
+item's words follow in order in the document and the answer is there too.
 """
 
 from __future__ import annotations
@@ -24,8 +24,11 @@ from pyspark.sql import functions as F
 from farebox.llm.common import documents, in_chunks, texts_of
 from farebox.sources.tables import read_table
 
-#: Dimensions of the latent space, and extra random directions while fitting it.
+#: Dimensions of a latent space, and extra random directions while fitting it.
 RANK, SPARE = 64, 16
+#: Most items in a latent space, and the least share of its length that each keeps there.  Copies of
+#: items that keep under a tenth drown in the words around them.
+ITEMS_PER_SPACE, KEPT = 4 * RANK, 0.2
 #: Words in a block; a passage is three blocks, and passages start at every block.
 BLOCK, BLOCKS = 16, 3
 #: Least cosine of a candidate of at least two blocks, least share of the item's words in order, and of the answer's words.
@@ -76,16 +79,26 @@ class Item:
         return share if share >= IN_ORDER else 0.0
 
 
+@dataclass
+class LatentSpace:
+    """Some items of a pass and the vectors that find them."""
+
+    members: np.ndarray  # places of the items in the pass
+    terms: np.ndarray  # numbers of their terms
+    projection: np.ndarray  # terms x rank, with the terms' weights in it
+    vectors: np.ndarray  # items x rank, of length 1
+
+
 @dataclass
 class LatentIndex:
-    """The items of one pass and the vectors that find them."""
+    """The items of one pass and the latent spaces that find them."""
 
     items: list[Item]
     terms: dict[bytes, int]
-    projection: np.ndarray  # terms x rank, with the terms' weights in it
-    vectors: np.ndarray  # items x rank, of length 1
+    spaces: list[LatentSpace]
 
     def __post_init__(self) -> None:
+        self.sizes = np.array([len(i.words) for i in self.items])
         self.own = [{self.terms[w] for w in i.words if w in self.terms} for i in self.items]
         # An item with fewer of its terms around cannot have enough words in order.
         self.least = [len(own) + ceil(IN_ORDER * len(i.words)) - len(i.words) for own, i in zip(self.own, self.items, strict=True)]
@@ -102,27 +115,39 @@ class LatentIndex:
         term, block = term[hit := term >= 0], block[hit]
         if not len(term):
             return
-        starts = np.flatnonzero(np.diff(block, prepend=-1))
-        sums = np.zeros((first[-1] + BLOCKS, self.projection.shape[1]), np.float32)
-        sums[block[starts]] = np.add.reduceat(self.projection[term], starts, axis=0)
-        passages = sum(sums[i : len(sums) - BLOCKS + 1 + i] for i in range(BLOCKS))
-        cosines = passages @ self.vectors.T
-        cosines /= np.maximum(np.linalg.norm(passages, axis=1, keepdims=True), 1e-6)
-        # A short item fills less of a passage, which lowers the cosine by the root of its share.
-        share_of_passage = np.array([min(1.0, len(i.words) / (2 * BLOCK)) for i in self.items])
-        at, item = np.nonzero(cosines >= COSINE * np.sqrt(share_of_passage))
-        text = np.searchsorted(first, at, side="right") - 1
-        reach = np.array([-(-len(i.words) // BLOCK) for i in self.items])[item]
-        before = np.searchsorted(block, np.arange(len(sums) + 1))  # terms before each block
-        low, high = before[np.maximum(at - reach, 0)], before[np.minimum(at + BLOCKS + reach, len(sums))]
+        before = np.searchsorted(block, np.arange(first[-1] + BLOCKS + 1))  # terms before each block
         terms, done = term.tolist(), set()
-        for t, a, i, lo, hi in zip(*(x.tolist() for x in (text, at, item, low, high)), strict=True):
-            if len(self.own[i].intersection(terms[lo:hi])) >= self.least[i] and (t, i) not in done:
-                start, around = (a - int(first[t])) * BLOCK, len(self.items[i].words)
-                window = split[t][max(0, start - around) : start + BLOCKS * BLOCK + around]
-                if share := self.items[i].leaks_into(window):
-                    done.add((t, i))
-                    yield t, i, float(cosines[a, i]), share
+        for at, item, cosine in self._candidates(term, block, first[-1] + BLOCKS):
+            text = np.searchsorted(first, at, side="right") - 1
+            reach = -(-self.sizes[item] // BLOCK)
+            low, high = before[np.maximum(at - reach, 0)], before[np.minimum(at + BLOCKS + reach, len(before) - 1)]
+            for t, a, i, c, lo, hi in zip(*(x.tolist() for x in (text, at, item, cosine, low, high)), strict=True):
+                if len(self.own[i].intersection(terms[lo:hi])) >= self.least[i] and (t, i) not in done:
+                    start, around = (a - int(first[t])) * BLOCK, len(self.items[i].words)
+                    window = split[t][max(0, start - around) : start + BLOCKS * BLOCK + around]
+                    if share := self.items[i].leaks_into(window):
+                        done.add((t, i))
+                        yield t, i, c, share
+
+    def _candidates(self, term: np.ndarray, block: np.ndarray, blocks: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        # First block, item and cosine of the passages near an item, for each latent space.
+        for space in self.spaces:
+            row = np.full(max(self.terms.values()) + 1, -1)
+            row[space.terms] = np.arange(len(space.terms))
+            known = row[term]
+            own, where = known[hit := known >= 0], block[hit]
+            if not len(own):
+                continue
+            starts = np.flatnonzero(np.diff(where, prepend=-1))
+            sums = np.zeros((blocks, space.projection.shape[1]), np.float32)
+            sums[where[starts]] = np.add.reduceat(space.projection[own], starts, axis=0)
+            passages = sum(sums[i : len(sums) - BLOCKS + 1 + i] for i in range(BLOCKS))
+            cosines = passages @ space.vectors.T
+            cosines /= np.maximum(np.linalg.norm(passages, axis=1, keepdims=True), 1e-6)
+            # A short item fills less of a passage, which lowers the cosine by the root of its share.
+            share_of_passage = np.minimum(1, self.sizes[space.members] / (2 * BLOCK))
+            at, item = np.nonzero(cosines >= COSINE * np.sqrt(share_of_passage))
+            yield at, space.members[item], cosines[at, item]
 
 
 def latent_space(vectors: DataFrame, width: int, rank: int = RANK) -> np.ndarray:
@@ -168,7 +193,7 @@ def _term_counts(docs: DataFrame, terms: dict[bytes, int]) -> tuple[np.ndarray,
 
 
 def build_index(docs: DataFrame, items: list[Item]) -> LatentIndex:
-    """Weights the items' words by the documents that hold them, and fits the latent space."""
+    """Weights the items' words by the documents that hold them, and fits the latent spaces."""
     terms = {w: i for i, w in enumerate(sorted({w for item in items for w in item.words}))}
     counts, total = _term_counts(docs, terms)
     weight = np.log((total + 1) / (counts + 0.5)).clip(0.05)
@@ -180,13 +205,24 @@ def build_index(docs: DataFrame, items: list[Item]) -> LatentIndex:
     rows = []
     for item in items:
         tf = Counter(terms[w] for w in item.words if weight[terms[w]])
-        rows.append((list(tf), [float(n * weight[t]) for t, n in tf.items()]))
-    spark = docs.sparkSession
-    space = latent_space(spark.createDataFrame(rows, "terms array<int>, weights array<double>"), len(terms))
-    vectors = np.stack([np.array(w) @ space[t] for t, w in rows])
-    vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
-    used = {w: i for w, i in terms.items() if weight[i]}
-    return LatentIndex(items, used, (space * weight[:, None]).astype(np.float32), vectors.astype(np.float32))
+        row = np.array([n * weight[t] for t, n in tf.items()])
+        rows.append((np.array(list(tf)), row / np.linalg.norm(row)))
+    spaces, groups = [], np.array_split(np.arange(len(items)), ceil(len(items) / ITEMS_PER_SPACE))
+    while groups:
+        members = groups.pop()
+        own = np.unique(np.concatenate([rows[i][0] for i in members]))
+        part = [(np.searchsorted(own, rows[i][0]).tolist(), rows[i][1].tolist()) for i in members]
+        space = latent_space(docs.sparkSession.createDataFrame(part, "terms array<int>, weights array<double>"), len(own))
+        vectors = np.stack([np.array(w) @ space[t] for t, w in part])
+        kept = np.linalg.norm(vectors, axis=1, keepdims=True)
+        # As many dimensions as items keep every item whole, so halving ends.
+        if kept.min() < KEPT and len(members) > RANK:
+            groups += np.array_split(members, 2)
+            continue
+        vectors /= np.maximum(kept, 1e-9)
+        projection = space * weight[own, None]
+        spaces.append(LatentSpace(members, own, projection.astype(np.float32), vectors.astype(np.float32)))
+    return LatentIndex(items, {w: i for w, i in terms.items() if weight[i]}, spaces)
 
 
 def _indexes(docs: DataFrame, benchmark: DataFrame) -> Iterator[LatentIndex]:

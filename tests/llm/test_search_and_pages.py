@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import random
 from datetime import datetime
 
 import numpy as np
@@ -32,6 +33,19 @@ def test_finds_items_that_keep_two_thirds_of_their_words(spark, frame):
     assert all(0.6 < r.in_order < 0.75 for r in found)
 
 
+def test_finds_every_copy_of_thousands_of_items(spark, frame):
+    r, shared = random.Random(3), prose(1, 300).split()
+
+    def usual() -> str:
+        return " ".join(r.choices(shared, k=30))
+
+    # Most items share a few words, which also surround the ten that have words of their own.
+    items = [(i, prose(100 + i, 10, "south") if i < 10 else usual()) for i in range(2000)]
+    docs = [(i, f"{usual()} {text} {usual()}") for i, text in items[:100]] + [(i, "other") for i in range(100, 2000)]
+    found = decontamination.find_leaks(frame(docs), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(i, i) for i in range(100)} <= {(r.doc_id, r.item_id) for r in found}
+
+
 def test_entropy_of_each_window_matches_its_byte_counts():
     raw = np.random.default_rng(1).integers(97, 110, 600).astype(np.uint8)
     classes = rare_features.entropy_classes(raw)
