@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from hashlib import blake2b
 from itertools import groupby
 from operator import itemgetter
 
@@ -71,7 +72,8 @@ def _text_key(raw: bytes) -> int:
 
 
 def _runs(docs: DataFrame, length: int) -> DataFrame:
-    # doc_id, text_key, anchor, start, n, lead, content (a hash of the bytes of all strings of the run).
+    # doc_id, text_key, anchor, start, n, lead, content (a digest of the bytes of all strings of the run).
+    # Equal digests count as equal bytes, hence 128 bits; the bytes also settle n and lead.
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
@@ -80,8 +82,8 @@ def _runs(docs: DataFrame, length: int) -> DataFrame:
                 if len(raw) >= length:
                     anchor, start, n, lead = anchor_runs(raw, length)
                     ends = (start + n + length - 1).tolist()
-                    content = np.array([zlib.crc32(raw[a:b]) for a, b in zip(start.tolist(), ends, strict=True)], np.uint32)
-                    out.append((np.full(len(n), row), np.full(len(n), _text_key(raw)), anchor, start, n, lead, content.view(np.int32)))
+                    content = [blake2b(raw[a:b], digest_size=16).digest() for a, b in zip(start.tolist(), ends, strict=True)]
+                    out.append((np.full(len(n), row), np.full(len(n), _text_key(raw)), anchor, start, n, lead, np.array(content, object)))
             if out:
                 row, *rest = (np.concatenate(c) for c in zip(*out, strict=True))
                 yield pa.RecordBatch.from_arrays(
@@ -90,7 +92,7 @@ def _runs(docs: DataFrame, length: int) -> DataFrame:
                 )
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {kind}, text_key long, anchor long, start long, n long, lead long, content int"
+    schema = f"doc_id {kind}, text_key long, anchor long, start long, n long, lead long, content binary"
     return docs.select("doc_id", "text").mapInArrow(find, schema)
 
 

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import zlib
 from collections import defaultdict
 
 import pytest
@@ -37,6 +38,14 @@ def test_matches_dictionary_of_all_strings(frame, keep_first):
     assert got == by_hand(rows, keep_first)
 
 
+def test_different_texts_with_equal_checksums_stay(frame):
+    shared = prose(1, 80)[:188]
+    texts = ["ezlydttmodth" + shared, "ffrejfwtpwrj" + shared]  # made up to have the same CRC-32
+    assert len({zlib.crc32(t.encode()) for t in texts}) == 1
+    rows = without_repeats(frame(list(enumerate(texts))), keep_first=False).collect()
+    assert {r.doc_id: r.kept.decode() for r in rows} == dict(enumerate(texts))
+
+
 def test_first_copy_stays_and_other_columns_too(frame):
     passage = prose(1, 80)
     rows = drop_repeats(frame([(1, passage), (2, "before " + passage), (3, passage), (None, "short"), (4, "short")]))
