@@ -5,12 +5,17 @@ the corpus rank first; a window that ranks first in enough of its neighbourhoods
 becomes a feature.  Features go into 256-byte Bloom filters, a new one whenever
 the last is full, and two digests are compared by the bits their filters share
 beyond what chance explains.
+
+Short texts have too few rare windows to compare, so every short window of them
+is a feature.  Texts of middling length have filters of both kinds, and two
+digests are compared by a kind they share.
 """
 
 from __future__ import annotations
 
 import base64
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +29,7 @@ WINDOW = 64
 CLASSES = 1024
 #: Neighbouring windows that compete, and how many neighbourhoods a feature must win.
 NEIGHBOURS, WINS = 64, 16
-#: Texts of fewer characters use shorter windows.
+#: Texts of fewer characters use shorter windows only; up to twice as many, both kinds.
 FEW_CHARACTERS, SHORT_WINDOW = 256, 8
 #: Bytes of a filter, features it takes, and bits each feature sets.
 FILTER, FEATURES, BITS = 256, 160, 5
@@ -144,16 +149,36 @@ def rarity_ranks(docs: DataFrame) -> np.ndarray:
     return rank
 
 
-def digest(text: str, rank: np.ndarray) -> np.ndarray:
-    """The filters of one text.
+class Digest(NamedTuple):
+    """The filters of one text, of its rare windows and of all its short ones; either may be missing."""
 
-    A text of few characters has too few rare windows to compare, so every
-    short window of it is a feature.
-    """
-    if 0 < len(text) < FEW_CHARACTERS:
-        raw = np.frombuffer(text.encode().ljust(SHORT_WINDOW, b"\0"), np.uint8)
-        return filters_of(_window_hashes(raw, SHORT_WINDOW))
-    return filters_of(features_of(text.encode(), rank))
+    rare: np.ndarray
+    short: np.ndarray
+
+    def likeness(self, other: Digest) -> float:
+        """0 to 1, by the rare windows if both have them, else by the short ones."""
+        if len(self.rare) and len(other.rare):
+            return likeness(self.rare, other.rare)
+        return likeness(self.short, other.short) if len(self.short) and len(other.short) else float(self.empty and other.empty)
+
+    @property
+    def empty(self) -> bool:
+        return not len(self.rare) and not len(self.short)
+
+    def encoded(self) -> str:
+        """Base64 of the rare windows' filters, then a dot and that of the short ones' if there are any."""
+        rare, short = (base64.b64encode(d.tobytes()).decode() for d in self)
+        return f"{rare}.{short}" if short else rare
+
+
+def digest(text: str, rank: np.ndarray) -> Digest:
+    """The filters of one text, of the kinds that its length calls for."""
+    raw, rare, short = text.encode(), NOTHING, NOTHING
+    if len(text) >= FEW_CHARACTERS:
+        rare = features_of(raw, rank)
+    if 0 < len(text) < 2 * FEW_CHARACTERS:
+        short = _window_hashes(np.frombuffer(raw.ljust(SHORT_WINDOW, b"\0"), np.uint8), SHORT_WINDOW)
+    return Digest(filters_of(rare), filters_of(short))
 
 
 def with_next(docs: DataFrame) -> DataFrame:
@@ -200,19 +225,19 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
             if last and not last[1]:
                 # Only ids that are all null leave the last row of a block without a successor.
                 follows = row and row[0] == last[0]
-                out.append(compared(last, kept, row[3] if follows else "", mine if follows else filters_of(NOTHING), rank))
+                out.append(compared(last, kept, row[3] if follows else "", mine if follows else digest("", rank), rank))
                 size += len(last[3])
             if out and (row is None or size > CHUNK):
                 yield pa.RecordBatch.from_pylist(out, schema)
                 out, size = [], 0
             last, kept = row, mine
 
-    def compared(row: tuple, mine: np.ndarray, following: str, theirs: np.ndarray, rank: np.ndarray) -> dict:
+    def compared(row: tuple, mine: Digest, following: str, theirs: Digest, rank: np.ndarray) -> dict:
         text, cut = row[3], len(row[3]) // 3
         edited = text[: len(text) - cut] + following[:cut]
         changed = digest(edited, rank)
-        codes = (base64.b64encode(d.tobytes()).decode() for d in (mine, changed))
-        values = row[2], len(text), edited, *codes, likeness(mine, changed), likeness(mine, theirs)
+        codes = mine.encoded(), changed.encoded()
+        values = row[2], len(text), edited, *codes, mine.likeness(changed), mine.likeness(theirs)
         return dict(zip(schema.names, values, strict=True))
 
     schema = pa.schema([

@@ -71,6 +71,13 @@ def test_fingerprints_follow_their_texts(frame):
     assert rare_features.compare_with_edits(frame([])).count() == 0
 
 
+def test_texts_cut_to_few_characters_stay_alike(frame):
+    # Every text is followed by an empty one, so its edited form is a third shorter.
+    texts = [(k, prose(k, 100)[: 256 + 3 * k] if k % 2 else "") for k in range(42)]
+    got = {r.doc_id: r for r in rare_features.compare_with_edits(frame(texts)).collect()}
+    assert all(len(got[k].edited) < 256 and got[k].near_edited > 0.5 for k in range(1, 42, 2))
+
+
 texts_equal = prose(77, 200)
 
 PAGE = """<html><head><title>t</title></head><body class="has-sidebar"><div class="cookie-notice">We use cookies</div>
