@@ -132,10 +132,13 @@ def rarity_ranks(docs: DataFrame) -> np.ndarray:
         for batch in batches:
             texts = [t.encode() for t in texts_of(batch, "text")]
             for a, b in in_chunks([len(t) for t in texts], CHUNK):
-                for t in texts[a:b] if b - a == 1 else [b"".join(texts[a:b])]:
-                    for at in range(0, len(t), CHUNK):
-                        classes = entropy_classes(np.frombuffer(t[at : at + CHUNK + WINDOW - 1], np.uint8))
-                        total += np.bincount(classes, minlength=CLASSES)
+                joined, ends = b"".join(texts[a:b]), np.cumsum([len(t) for t in texts[a:b]])
+                for at in range(0, len(joined), CHUNK):
+                    classes = entropy_classes(np.frombuffer(joined[at : at + CHUNK + WINDOW - 1], np.uint8))
+                    # Windows that run into the next text belong to none.
+                    start = np.arange(at, at + len(classes))
+                    inside = start + WINDOW <= ends[np.searchsorted(ends, start, side="right")]
+                    total += np.bincount(classes[inside], minlength=CLASSES)
         kept = np.flatnonzero(total)
         yield pa.RecordBatch.from_pydict({"class": kept, "n": total[kept]})
 

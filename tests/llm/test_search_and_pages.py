@@ -71,6 +71,12 @@ def test_fingerprints_follow_their_texts(frame):
     assert rare_features.compare_with_edits(frame([])).count() == 0
 
 
+def test_rarity_does_not_depend_on_files(frame):
+    docs = frame([(i, prose(i, 5 + i % 30)) for i in range(200)] + ODD)
+    one, many = (rare_features.rarity_ranks(docs.repartition(n, "text")) for n in (1, 40))
+    assert (one == many).all()
+
+
 def test_texts_cut_to_few_characters_stay_alike(frame):
     # Every text is followed by an empty one, so its edited form is a third shorter.
     texts = [(k, prose(k, 100)[: 256 + 3 * k] if k % 2 else "") for k in range(42)]
