@@ -135,15 +135,44 @@ def load_ridership(
     return load_dataset(store, raw, RIDERSHIP_SPEC, SUBWAY_RIDERSHIP, source=source)
 
 
-def stored_daily_aggregate(store: TransitStore) -> DataFrame:
-    """The daily aggregate computed from the stored tables."""
-    return daily_by_status(store.table(SUBWAY_RIDERSHIP), station_complex_profile(store.table(WIFI_LOCATIONS)))
-
-
 def refresh_stored_aggregate(store: TransitStore) -> DataFrame:
     """Define the stored aggregate if absent and replace its contents in full."""
+    pieces = store.pieces(SUBWAY_RIDERSHIP)
+    profile = station_complex_profile(store.table(WIFI_LOCATIONS))
+    store.refresh_aggregate(daily_by_status(store.table(SUBWAY_RIDERSHIP), profile))
+    store.note_read(DAILY_AGGREGATE, pieces | {coverage_version(profile)})
+    return store.table(DAILY_AGGREGATE)
+
+
+def coverage_version(profile: DataFrame) -> tuple[str, str]:
+    """A digest of the complexes' flags: with other flags, all of the aggregate is another one."""
+    row = F.xxhash64("station_complex", "historical", "provider_available", F.col("historical").isNull(), F.col("provider_available").isNull())
+    digest = profile.agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.bit_xor(row), F.lit(0)).alias("x")).first()
+    return "coverage", f"{digest.n}:{digest.x}"
+
+
+def update_stored_aggregate(
+    store: TransitStore, profile: DataFrame | None = None, source: str = SUBWAY_RIDERSHIP
+) -> DataFrame:
+    """Recompute the periods of the stored aggregate whose rows in ``source`` have changed since it was last brought up to date.
+
+    The aggregate notes which partitions of the ridership table it was made of,
+    so a run that stopped halfway leaves nothing out.  Other coverage flags
+    change every period.  The result equals a full refresh.
+    """
+    profile = station_complex_profile(store.table(WIFI_LOCATIONS)) if profile is None else profile
+    pieces = store.pieces(source)
+    version = coverage_version(profile)
     store.define_aggregate()
-    store.refresh_aggregate(stored_daily_aggregate(store))
+    changed = store.changed_periods(DAILY_AGGREGATE, pieces | {version})
+    if version[0] in changed:
+        store.refresh_aggregate(daily_by_status(store.table(source), profile))
+    elif changed:
+        stored = store.table(DAILY_AGGREGATE)
+        kept = stored.where(~store.period("transit_date").isin(changed))
+        store.refresh_aggregate(kept.unionByName(daily_by_status(store.table(source, changed), profile)))
+    if changed:
+        store.note_read(DAILY_AGGREGATE, pieces | {version})
     return store.table(DAILY_AGGREGATE)
 
 
@@ -232,11 +261,15 @@ def refresh_daily_ridership_view(spark: SparkSession, data_dir: str, store: Tran
     return refresh_stored_aggregate(store)
 
 
-def _seed_history(spark: SparkSession, data_dir: str, store: TransitStore) -> None:
-    # The ridership history starts as the clean, uncapped ridership.
+def seed_history(spark: SparkSession, data_dir: str, store: TransitStore) -> None:
+    """Start the ridership history as the clean, uncapped ridership, unless there is one.
+
+    The table appears with its rows in it, so a run that stops here leaves none behind.
+    """
+    store.create_namespaces()
     if not store.exists(SUBWAY_RIDERSHIP):
-        store.ensure_tables()
-        store.append_by_name(SUBWAY_RIDERSHIP, clean_ridership(read_ridership_records(spark, data_dir)))
+        store.replace_contents(SUBWAY_RIDERSHIP, clean_ridership(read_ridership_records(spark, data_dir)))
+    store.ensure_tables()
 
 
 # Record order of a batch of pages: page offset, then position in the page.
@@ -263,20 +296,50 @@ def first_feed_records(typed: DataFrame) -> DataFrame:
     return first_per_key(valid_rows(typed), schemas.RIDERSHIP_KEY, FEED_ORDER).select(*schemas.RIDERSHIP_COLUMNS)
 
 
-def ingest_pages(store: TransitStore, pages: DataFrame) -> DataFrame:
-    """Append the landed pages' records whose key is new; rejects go to the quarantine."""
+def typed_pages(store: TransitStore, pages: DataFrame) -> DataFrame:
+    """The typed records of the pages that a batch load reads; what cannot be stored goes to the quarantine."""
     elements = cut_lineage(page_elements(batch_pages(pages)))
-    typed = typed_feed(record_fields(elements))
+    typed = cut_lineage(typed_feed(record_fields(elements)))
     rejects = quarantine(typed, page_source(), "position").unionByName(unreadable_elements(elements))
     store.write_rejects(SUBWAY_RIDERSHIP, rejects)
-    store.insert_skip_conflicts(SUBWAY_RIDERSHIP, first_feed_records(typed), validated=True)
+    return typed
+
+
+def ingest_pages(store: TransitStore, pages: DataFrame) -> DataFrame:
+    """Append the landed pages' records whose key is new; rejects go to the quarantine."""
+    store.insert_skip_conflicts(SUBWAY_RIDERSHIP, first_feed_records(typed_pages(store, pages)), validated=True)
+    return store.table(SUBWAY_RIDERSHIP)
+
+
+def replace_served_days(store: TransitStore, pages: DataFrame) -> DataFrame:
+    """Every day for which the landed pages hold a valid record takes the pages' records, and no others.
+
+    Revised and withdrawn records take effect that way.  All days change in one
+    step; days that the pages do not serve keep their rows.
+    """
+    order = ("resource_id", "page_offset", "position")
+    feed = first_per_key(valid_rows(typed_pages(store, pages)), schemas.RIDERSHIP_KEY, order)
+    feed = cut_lineage(feed.select(*schemas.RIDERSHIP_COLUMNS))
+    day = fx.day_start("transit_timestamp")
+    periods = store.periods_in(SUBWAY_RIDERSHIP, feed)
+    stored = store.table(SUBWAY_RIDERSHIP, periods).withColumn("_day", day)
+    kept = stored.join(feed.select(day.alias("_day")).distinct(), "_day", "left_anti").drop("_day")
+    if periods:
+        store.replace_periods(SUBWAY_RIDERSHIP, kept.unionByName(feed), periods)
     return store.table(SUBWAY_RIDERSHIP)
 
 
+def replace_feed_days(spark: SparkSession, data_dir: str, store: TransitStore | None = None) -> DataFrame:
+    """Bring the ridership history into line with the landed feed, day by day."""
+    store = store or TransitStore.scratch(spark)
+    seed_history(spark, data_dir, store)
+    return replace_served_days(store, read_feed_pages(spark, data_dir))
+
+
 def ingest_feed_pages(spark: SparkSession, data_dir: str, store: TransitStore | None = None) -> DataFrame:
     """Batch load of the landed feed pages into the ridership history, skipping stored keys."""
     store = store or TransitStore.scratch(spark)
-    _seed_history(spark, data_dir, store)
+    seed_history(spark, data_dir, store)
     return ingest_pages(store, read_feed_pages(spark, data_dir))
 
 
@@ -368,18 +431,19 @@ def final_corrections(typed: DataFrame) -> DataFrame:
     )
 
 
+def rejected_batches(verdicts: DataFrame) -> DataFrame:
+    """The rejected ones of ``batch_verdicts``, as quarantine rows."""
+    return verdicts.where(F.col("reject_reason").isNotNull()).select(
+        F.lit("correction batch").alias("source"),
+        F.col("batch_id").alias("src_seq"),
+        F.col("reject_reason").alias("reason"),
+    )
+
+
 def upsert_corrections(store: TransitStore, corrections: DataFrame) -> DataFrame:
     """Merge correction batches in batch order; failing batches change nothing and are quarantined with the reason."""
     typed = typed_corrections(corrections)
-    failed = batch_verdicts(typed).where(F.col("reject_reason").isNotNull())
-    store.write_rejects(
-        SUBWAY_RIDERSHIP,
-        failed.select(
-            F.lit("correction batch").alias("source"),
-            F.col("batch_id").alias("src_seq"),
-            F.col("reject_reason").alias("reason"),
-        ),
-    )
+    store.write_rejects(SUBWAY_RIDERSHIP, rejected_batches(batch_verdicts(typed)))
     store.upsert(SUBWAY_RIDERSHIP, final_corrections(typed), ["ridership", "transfers"])
     return store.table(SUBWAY_RIDERSHIP)
 
@@ -387,22 +451,23 @@ def upsert_corrections(store: TransitStore, corrections: DataFrame) -> DataFrame
 def upsert_ridership_corrections(spark: SparkSession, data_dir: str, store: TransitStore | None = None) -> DataFrame:
     """Merge correction batches into the ridership history: new keys inserted, stored keys overwritten."""
     store = store or TransitStore.scratch(spark)
-    _seed_history(spark, data_dir, store)
+    seed_history(spark, data_dir, store)
     return upsert_corrections(store, read_corrections(spark, data_dir))
 
 
 def nightly_ridership_update(spark: SparkSession, data_dir: str, store: TransitStore | None = None) -> DataFrame:
-    """Take newly landed pages, then correction batches, into the ridership history and refresh the daily aggregate.
+    """Take newly landed pages, then correction batches, into the ridership history and its daily aggregate.
 
-    Running it again on the same input changes nothing; readers see the old
-    aggregate or the new one.
+    Only the periods that they touch are read, written and aggregated.  Running it
+    again on the same input changes nothing; readers see the old aggregate or
+    the new one.
     """
     store = store or TransitStore.scratch(spark)
-    _seed_history(spark, data_dir, store)
+    seed_history(spark, data_dir, store)
     load_wifi(store, read_wifi_records(spark, data_dir))
     ingest_pages(store, read_feed_pages(spark, data_dir))
     upsert_corrections(store, read_corrections(spark, data_dir))
-    return refresh_stored_aggregate(store)
+    return update_stored_aggregate(store)
 
 
 def append_corrections(store: TransitStore, corrections: DataFrame) -> DataFrame:
@@ -433,7 +498,7 @@ def append_corrections(store: TransitStore, corrections: DataFrame) -> DataFrame
 def append_corrections_skip_conflicts(spark: SparkSession, data_dir: str, store: TransitStore | None = None) -> DataFrame:
     """Append correction rows with new keys to the ridership history; stored keys keep their values."""
     store = store or TransitStore.scratch(spark)
-    _seed_history(spark, data_dir, store)
+    seed_history(spark, data_dir, store)
     return append_corrections(store, read_corrections(spark, data_dir))
 
 
