@@ -1,49 +1,97 @@
-"""JSON text cut into its parts without rewriting them.
+"""JSON arrays cut into their records without rewriting them.
 
 ``from_json`` gives numbers in Spark's own spelling and loses a whole array when
-one element is broken.  These expressions cut the text itself: every part keeps
-the characters that were sent, and a broken part leaves its neighbours alone.
-All repeats are possessive, so long texts are read in one pass without backtracking.
+one record is broken.  Here the text itself is cut: every record keeps the
+characters that were sent, however deeply its fields nest, and a broken record
+leaves its neighbours alone.
 """
 
 from __future__ import annotations
 
+import re
+
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
-# How deep objects and arrays may nest inside one element.
-_DEPTH = 6
+_TOKEN = re.compile(r'"(?:[^"\\]|\\.)*+"|["\[\]{},]|-?\d[\d.eE+-]*+', re.DOTALL)
+_NEXT_RECORD = re.compile(r"\}\s*,\s*(?=\{)")
 
 
-def _nested(depth: int) -> str:
-    # Which bracket closes which is left to the JSON parser.
-    inner = r'[^"\[\]{}]++|' + _STRING + (f"|{_nested(depth - 1)}" if depth > 1 else "")
-    return rf"[\[{{](?:{inner})*+[\]}}]"
+def split_records(text: str | None) -> list[tuple[str, str | None]]:
+    """The elements of a JSON array: each one's text as sent, and the same with the numbers of its own fields quoted.
 
+    The second is None for an element that is no object with all brackets and
+    quotes closed.  Such an element ends where the next record begins, or with
+    the text.  Text that is no array is its own only element.
+    """
+    found, at = [], 0
+    if text is None:
+        return found
+    inside = re.match(r"\s*\[", text)
+    at = inside.end() if inside else 0
+    while at < len(text):
+        element, end = _element(text, at)
+        if element is not None:
+            found.append(element)
+        at = end
+    return found
 
-_NESTED = _nested(_DEPTH)
-# An object or array, a string, a bare word or number, or else (a bracket or
-# quote that never closes) all the text that is left.
-_ELEMENT = rf'(?s)(?:{_NESTED}|{_STRING}|[^\s,"\[\]{{}}]++|[\[{{"].*+)'
-_WHOLE_OBJECT = rf"(?s)^\s*+(?=\{{){_NESTED}\s*$"
-# From the end of the last match, over everything that is not a number of the object itself.
-_BARE_NUMBER = (
-    rf'(?s)\G((?:^\s*+\{{)?+(?:[^"\[\]{{}}0-9-]++|{_STRING}|{_NESTED})*+)(-?+[0-9][0-9.eE+-]*+)'
-)
 
+def _element(text: str, begin: int) -> tuple[tuple[str, str | None] | None, int]:
+    # The element that starts at begin, if one does, and where to go on.
+    open_brackets, quoted, copied = [], [], begin
+    for token in _TOKEN.finditer(text, begin):
+        mark = token[0]
+        if mark in "[{":
+            open_brackets.append("]" if mark == "[" else "}")
+        elif mark == '"':
+            break
+        elif not open_brackets and mark in ",]}":
+            return _cut(text, begin, token.start(), quoted, copied), token.end()
+        elif mark in "]}":
+            if open_brackets.pop() != mark:
+                break
+        elif len(open_brackets) == 1 and mark != "," and mark[0] != '"':
+            quoted += [text[copied : token.start()], f'"{mark}"']
+            copied = token.end()
+    else:
+        if not open_brackets:
+            return _cut(text, begin, len(text), quoted, copied), len(text)
+    # Something is not closed: the next record may still be whole.
+    following = _NEXT_RECORD.search(text, begin)
+    end = following.end() if following else len(text)
+    return (text[begin : following.start() + 1 if following else end].strip(), None), end
 
-def array_elements(text: Column) -> Column:
-    """The elements of a JSON array as the text sent; text that is no array is its own only element."""
-    inner = F.regexp_replace(text, r"^\s*\[", "")
-    return F.when(text.rlike(r"^\s*\["), F.regexp_extract_all(inner, F.lit(_ELEMENT), F.lit(0))).otherwise(F.array(text))
 
+def _cut(text: str, begin: int, end: int, quoted: list[str], copied: int) -> tuple[str, str | None] | None:
+    element = text[begin:end].strip()
+    if not element:
+        return None
+    whole = element[0] == "{" and element[-1] == "}"
+    return element, "".join([*quoted, text[copied:end]]).strip() if whole else None
 
-def is_whole(text: Column) -> Column:
-    """True when the text is one object whose brackets and quotes all close, with nothing after it."""
-    return text.rlike(_WHOLE_OBJECT)
+
+_RECORDS = T.ArrayType(T.StructType([T.StructField("record", T.StringType()), T.StructField("quoted", T.StringType())]))
+
+
+@F.pandas_udf(_RECORDS)
+def record_texts(bodies: pd.Series) -> pd.Series:
+    """``split_records`` of a column."""
+    return bodies.map(lambda body: [{"record": r, "quoted": q} for r, q in split_records(body)])
 
 
-def numbers_as_text(text: Column) -> Column:
-    """A JSON object with the numbers of its own fields quoted, so that parsing keeps their spelling."""
-    return F.regexp_replace(text, _BARE_NUMBER, '$1"$2"')
+def _nested(depth: int) -> str:
+    # Which bracket closes which is left to the JSON parser.
+    inner = r'[^"\[\]{}]++|"[^"\\]*+(?:\\.[^"\\]*+)*+"' + (f"|{_nested(depth - 1)}" if depth > 1 else "")
+    return rf"[\[{{](?:{inner})*+[\]}}]"
+
+
+# A GeoJSON object nests four deep at most; two more are for members of other kinds.
+_SMALL_OBJECT = rf"(?s)^\s*+(?=\{{){_nested(6)}\s*$"
+
+
+def is_whole(text: Column) -> Column:
+    """True when the text is one small object whose brackets and quotes all close, with nothing after it."""
+    return text.rlike(_SMALL_OBJECT)

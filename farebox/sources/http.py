@@ -35,6 +35,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 from farebox import schemas
+from farebox.functions.json_text import split_records
 from farebox.session import fresh_dir
 from farebox.sources.pages import check_query_params
 
@@ -42,7 +43,7 @@ DEFAULT_PAGE_SIZE = 1000
 
 
 def http_fetch(url: str, params: dict, headers: dict, auth: tuple[str, str] | None, timeout: float) -> list:
-    """GET one page and return its JSON array; any status but 200 raises."""
+    """GET one page and return the records of its JSON array; any status but 200 raises."""
     full = f"{url}?{urllib.parse.urlencode(params)}"
     req = urllib.request.Request(full, headers=dict(headers))
     if auth is not None:
@@ -51,7 +52,19 @@ def http_fetch(url: str, params: dict, headers: dict, auth: tuple[str, str] | No
     with urllib.request.urlopen(req, timeout=timeout) as resp:
         if resp.status != 200:
             raise RuntimeError(f"{full} returned HTTP {resp.status}")
-        return json.loads(resp.read().decode("utf-8"))
+        return read_records(resp.read().decode("utf-8"))
+
+
+def read_records(body: str) -> list:
+    """The records of a JSON array, each read on its own, numbers as the text sent; a broken one is its own text."""
+    return [_record(text, quoted) for text, quoted in split_records(body)]
+
+
+def _record(text: str, quoted: str | None) -> dict | str:
+    try:
+        return text if quoted is None else json.loads(quoted)
+    except json.JSONDecodeError:
+        return text
 
 
 def _resolve(transport: str | None):
@@ -223,7 +236,7 @@ def landed_pages_transport(
         return []
     latest = pc.max(table["page_id"]).as_py()
     body = table.filter(pc.equal(table["page_id"], latest))["body"][0].as_py()
-    return json.loads(body)
+    return read_records(body)
 
 
 def landed_rows_transport(
