@@ -5,6 +5,8 @@ something, and those that usually stand outside articles cost much.  The costs
 come from pages that mark their article.  One linear scan finds the run with the
 highest sum.  Elements that say they are menus, adverts, forms, comments and the
 like are taken out first, so that they neither end the run nor enter the text.
+An element that only hints at it, such as one of class ``no-sidebar``, stays in
+if it holds most of the page's words.
 """
 
 from __future__ import annotations
@@ -29,6 +31,7 @@ TAG = re.compile(
 NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 #: Elements whose content is no markup.
 RAW = frozenset("script style textarea title xmp iframe noembed noframes".split())
+RAW_ENDS = {name: re.compile(rf"</{name}\b[^>]*>", re.I) for name in RAW}
 #: Elements that never hold main text.
 ASIDE = RAW | frozenset("head nav header footer aside form noscript template svg button select dialog menu object canvas".split())
 #: Words of a class, id or role that mark an element as none of the article.
@@ -45,52 +48,90 @@ INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup "
     "time tt u var wbr".split()
 )
+#: Elements that end without a closing tag, by what starts next or with the element around them.
+_BLOCKS = frozenset(
+    "p div ul ol dl table h1 h2 h3 h4 h5 h6 section article aside blockquote pre form header footer nav main hr figure address "
+    "fieldset details".split()
+)
+ENDED_BY = {"p": _BLOCKS, "li": frozenset(["li"])} | {
+    name: frozenset(group.split()) for group in ("dt dd", "tr", "td th tr", "option optgroup", "thead tbody tfoot") for name in group.split()
+}
+ENDED_BY["tr"] = frozenset("tr tbody tfoot".split())
+#: Elements without content.
+VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Costs: of any tag, at most for one that stands outside articles, and of one never seen.
 LEAST_COST, MOST_COST, UNKNOWN_COST = 0.05, 50.0, 0.3
 #: Tag names that get a cost of their own, the most frequent ones.
 KNOWN_TAGS = 1000
 
 
-def _is_aside(name: str, rest: str) -> bool:
+def aside_marks(name: str, rest: str) -> tuple[bool, bool]:
+    """Whether an element stands outside the article for sure, and whether a part of its class, id or role hints at it."""
     if name in ASIDE:
-        return True
+        return name != "form", True
     if "=" not in rest or name in INLINE:
-        return False
-    words = {w for m in NAMED.finditer(rest) for w in re.split(r"[^a-z]+", (m[1] or m[2] or m[3] or "").lower())}
-    marks = COMMENT_WORDS if name == "article" else frozenset() if name in WHOLE else ASIDE_WORDS
-    return not words.isdisjoint(marks)
-
-
-def _element_end(page: str, name: str, at: int) -> int:
-    # Where the element that opened before ``at`` ends; ``at`` itself if it is never closed.
-    if name in RAW:
-        end = re.compile(rf"</{re.escape(name)}\b[^>]*>", re.I).search(page, at)
-        return end.end() if end else at
-    depth = 1
-    for m in TAG.finditer(page, at):
-        if m["name"] and m["name"].lower() == name:
-            depth += -1 if m["end"] else 1
-            if depth == 0:
-                return m.end()
-    return at
-
-
-def parts_of(page: str) -> Iterator[tuple[str, str]]:
+        return False, False
+    words = COMMENT_WORDS if name == "article" else frozenset() if name in WHOLE else ASIDE_WORDS
+    names = [re.findall("[a-z]+", n) for m in NAMED.finditer(rest) for n in (m[1] or m[2] or m[3] or "").lower().split()]
+    return any(n and words.issuperset(n) for n in names), any(not words.isdisjoint(n) for n in names)
+
+
+def parts_of(page: str) -> list[tuple[str, str]]:
     """``tag, text`` of a page in order, one of them empty; closing tags start with ``/``.
 
-    Elements outside any article by name or class come as the tag ``aside``.
+    Elements outside any article by name or class come as the tag ``aside``.  One
+    that is never closed, though it should be, is taken for none.
     """
+    parts: list[tuple[str, str]] = []
+    words = [0]  # up to each part
+    opened: list[tuple[str, int, bool, bool]] = []
+    count: Counter[str] = Counter()
+    asides: list[tuple[int, int, bool]] = []
+
+    def add(tag: str, text: str) -> None:
+        parts.append((tag, text))
+        words.append(words[-1] + len(text.split()))
+
+    def close(end: int, by_tag: bool) -> None:
+        name, start, sure, hinted = opened.pop()
+        count[name] -= 1
+        if hinted and (by_tag or name in ENDED_BY):
+            asides.append((start, end, sure))
+
     at = 0
     while m := TAG.search(page, at):
         if m.start() > at:
-            yield "", html.unescape(page[at : m.start()])
+            add("", html.unescape(page[at : m.start()]))
         at = m.end()
-        if name := (m["name"] or "").lower():
-            if not m["end"] and _is_aside(name, m["rest"]) and (end := _element_end(page, name, at)) > at:
-                at, name = end, "aside"
-            yield m["end"] + name, ""
+        if not (name := (m["name"] or "").lower()):
+            add("", "")
+        elif m["end"]:
+            if count[name]:
+                while opened[-1][0] != name:
+                    close(len(parts), False)
+                close(len(parts) + 1, True)
+            add("/" + name, "")
+        elif name in RAW:
+            end = RAW_ENDS[name].search(page, at)
+            at = end.end() if end else at
+            add("aside", "")
+        else:
+            while opened and name in ENDED_BY.get(opened[-1][0], ()):
+                close(len(parts), False)
+            if name not in VOID:
+                opened.append((name, len(parts), *aside_marks(name, m["rest"])))
+                count[name] += 1
+            add(name, "")
     if at < len(page):
-        yield "", html.unescape(page[at:])
+        add("", html.unescape(page[at:]))
+    while opened:
+        close(len(parts), False)
+    kept, at = [], 0
+    for start, end, sure in sorted(asides, key=lambda a: (a[0], -a[1])):
+        if start >= at and (sure or 2 * (words[end] - words[start]) <= words[-1]):
+            kept += [*parts[at:start], ("aside", "")]
+            at = end
+    return kept + parts[at:]
 
 
 def best_run(scores: list[float]) -> tuple[int, int]:

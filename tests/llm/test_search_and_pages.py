@@ -1,9 +1,11 @@
 from __future__ import annotations
 
 import random
+import time
 from datetime import datetime
 
 import numpy as np
+import pytest
 
 from farebox.llm import decontamination, main_text, rare_features, revisits
 from tests.llm.conftest import ODD, prose
@@ -99,6 +101,36 @@ def test_main_text_of_pages(spark):
     assert main_text.best_run([-1, 3, -1, 2, -9, 3]) == (1, 4) and main_text.best_run([-1.0]) == (0, 0)
 
 
+STORY = "<h1>Head</h1><p>a long enough story</p>"
+
+
+@pytest.mark.parametrize(
+    "page,text",
+    [
+        (f'<body><nav>menu</nav><div class="content no-sidebar">{STORY}</div></body>', "Head a long enough story"),
+        (f'<body><div class="post social-science">{STORY}</div><div class="ad">buy</div></body>', "Head a long enough story"),
+        (f'<div class="related-search-research login-free">{STORY}</div>', "Head a long enough story"),
+        (f'<form id="page-form">{STORY}</form>', "Head a long enough story"),
+        ("<article><p>one<p class=ad>buy this<p>two<ul><li>three<li class='share'>tweet</ul></article>", "one two three"),
+        (f'<article>{STORY}</article><div class="comments"><p>{"so true " * 50}</p></div>', "Head a long enough story"),
+        (f'<article>{STORY}<div class="ad">never closed</article>', "Head a long enough story never closed"),
+    ],
+)
+def test_marks_of_an_element_are_weighed_by_its_words(page, text):
+    costs = {t: main_text.LEAST_COST for t in ("aside", "article", "/article", "div", "/div", "form", "/form", "h1", "/h1", "p", "/p", "li", "ul", "/ul")}
+    assert main_text.main_text(page, costs) == text
+
+
+def test_pages_of_unclosed_tags_take_time_in_proportion():
+    def seconds(n: int) -> float:
+        begun = time.process_time()
+        main_text.parts_of('<div class="ad"><b>word ' * n)
+        return time.process_time() - begun
+
+    seconds(1000)
+    assert seconds(40_000) < 20 * seconds(5000)
+
+
 def test_revisits_take_the_latest_earlier_response(spark):
     def at(day, hour):
         return datetime(2024, 5, day, hour)
