@@ -13,6 +13,7 @@ import os
 import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -72,7 +73,12 @@ class WordTokenizer:
         )
 
     def __getstate__(self) -> dict:
-        return self.__dict__ | {"_known": {}}
+        return {k: v for k, v in self.__dict__.items() if k != "rank_by_pair"} | {"_known": {}}
+
+    @cached_property
+    def rank_by_pair(self) -> dict[int, int]:
+        """The ranks as a dictionary, which is faster for one pair at a time."""
+        return dict(zip(self.pairs.tolist(), self.ranks.tolist(), strict=True))
 
     def rank_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The ranks of symbol pairs, ``NONE`` where they do not merge."""
@@ -106,7 +112,12 @@ class WordTokenizer:
         new = {p: self.pattern.findall(p) for p in present if p not in known}
         words = self._encode_words(list({w for ws in new.values() for w in ws}))
         known.update((p, b"".join([words[w] for w in ws])) for p, ws in new.items())
-        return [b"".join(map(known.__getitem__, ps)) for ps in split]
+        ids = [b"".join(map(known.__getitem__, ps)) for ps in split]
+        for piece in new:
+            # Long pieces seldom come back, and would fill the memory.
+            if len(piece) > SHORT:
+                del known[piece]
+        return ids
 
     def _encode_words(self, words: list[str]) -> dict[str, bytes]:
         raw = [w.encode() for w in words]
@@ -184,7 +195,7 @@ class WordTokenizer:
         tree += [(NONE, 0)] * (2 * width - len(tree))
         for node in range(width - 1, 0, -1):
             tree[node] = min(tree[2 * node], tree[2 * node + 1])
-        ranks = dict(zip(self.pairs.tolist(), self.ranks.tolist(), strict=True))
+        ranks = self.rank_by_pair
         after, before = [*range(1, n + 1)], [*range(-1, n - 1)]
 
         def update(at: int, right: int) -> None:
