@@ -6,7 +6,6 @@ document's probabilities are their mean over all its bytes.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -23,7 +22,6 @@ LABELLED_ROWS, WINDOWS_EACH = 4_000, 8
 #: Bytes labelled together.
 CHUNK = 1 << 18
 UNDETERMINED = "und"
-LETTER = re.compile(r"[^\W\d_]")
 
 
 @dataclass
@@ -36,7 +34,7 @@ class LanguageModel:
     def predict(self, texts: list[str]) -> tuple[list[str], list[float]]:
         """Language and pooled probability of each text; ``und`` and 0 without a letter."""
         names, scores = [UNDETERMINED] * len(texts), [0.0] * len(texts)
-        known = [i for i, t in enumerate(texts) if self.languages and LETTER.search(t)]
+        known = [i for i, t in enumerate(texts) if self.languages and any(map(str.isalpha, t))]
         raw = [texts[i].encode() for i in known]
         for a, b in in_chunks([len(r) for r in raw], CHUNK):
             pooled = self.pooled(raw[a:b])
