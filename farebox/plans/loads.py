@@ -131,7 +131,9 @@ def load_ridership(
     if cap is not None:
         raw = newest_raw_rows(raw, cap, cutoff).drop("rank")
     elif cutoff is not None:
-        raw = raw.where(fx.to_timestamp_ntz("transit_timestamp") >= F.lit(cutoff).cast("timestamp_ntz"))
+        # Records without a readable timestamp go on to the quarantine.
+        at = fx.to_timestamp_ntz("transit_timestamp")
+        raw = raw.where(at.isNull() | (at >= F.lit(cutoff).cast("timestamp_ntz")))
     return load_dataset(store, raw, RIDERSHIP_SPEC, SUBWAY_RIDERSHIP, source=source)
 
 
