@@ -63,10 +63,10 @@ def ridership_quarantine(raw: DataFrame, cutoff: str | None = RIDERSHIP_CUTOFF)
     return quarantine(typed, "ridership")
 
 
-def typed_coverage(raw: DataFrame) -> DataFrame:
-    """Coverage records through the wire fixes and typing, with ``_reject``."""
+def typed_coverage(raw: DataFrame, keep: tuple[str, ...] = ("src_seq",)) -> DataFrame:
+    """Coverage records through the wire fixes and typing, with ``_reject`` and the ``keep`` columns."""
     fixed = default_empty_point(wifi_wire_fixes(raw), "georeference")
-    return cast_with_rejects(fixed, WIFI_SPEC)
+    return cast_with_rejects(fixed, WIFI_SPEC, keep)
 
 
 def coverage_rows_with_seq(raw: DataFrame) -> DataFrame:
@@ -185,13 +185,16 @@ QUALIFY row_number() OVER (
   PARTITION BY ts, station_complex, payment_method, fare_class_category ORDER BY src_seq) = 1
 """
 
-COVERAGE_ROWS_SQL = f"""
+
+def coverage_rows_sql(table: str, apart: str = "") -> str:
+    """The coverage rows of ``table``; rows that differ in the ``apart`` columns (each with a comma) load apart."""
+    return f"""
 WITH filled AS (
   SELECT *, coalesce(station_name, station_complex) AS station_name_filled,
          {_sql_geo_kind('georeference')} AS geo_kind
-  FROM wifi_records
+  FROM {table}
 )
-SELECT station_complex, station_name_filled AS station_name, lines,
+SELECT {apart} station_complex, station_name_filled AS station_name, lines,
        {_sql_flag('historical')} AS historical, borough, county,
        try_cast(trim(latitude) AS DOUBLE) AS latitude,
        try_cast(trim(longitude) AS DOUBLE) AS longitude,
@@ -206,9 +209,12 @@ WHERE station_complex IS NOT NULL AND station_name_filled IS NOT NULL AND lines
   AND {_sql_flag_ok('historical')} AND {_sql_flag_ok('wifi_available')} AND {_sql_flag_ok('at_t')}
   AND {_sql_flag_ok('sprint')} AND {_sql_flag_ok('t_mobile')} AND {_sql_flag_ok('verizon')}
   AND {_sql_num_ok('latitude')} AND {_sql_num_ok('longitude')} AND geo_kind <> 'bad'
-QUALIFY row_number() OVER (PARTITION BY station_complex, station_name_filled, lines ORDER BY src_seq) = 1
+QUALIFY row_number() OVER (PARTITION BY {apart} station_complex, station_name_filled, lines ORDER BY src_seq) = 1
 """
 
+
+COVERAGE_ROWS_SQL = coverage_rows_sql("wifi_records")
+
 STATION_COMPLEX_PROFILE_SQL = f"""
 SELECT station_complex, bool_or(historical) AS historical,
        bool_or(att OR sprint OR t_mobile OR verizon) AS provider_available,

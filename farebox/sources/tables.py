@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from farebox import schemas
 
@@ -10,6 +11,7 @@ RIDERSHIP_RECORDS = "ridership_records"
 WIFI_RECORDS = "wifi_records"
 FEED_PAGES = "feed_pages"
 RIDERSHIP_CORRECTIONS = "ridership_corrections"
+COVERAGE_SNAPSHOTS = "coverage_snapshots"
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -39,3 +41,8 @@ def read_feed_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Batches of revised ridership values."""
     return read_table(spark, data_dir, RIDERSHIP_CORRECTIONS)
+
+
+def read_coverage_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dated captures of the whole coverage list: raw coverage records with their ``captured_at``."""
+    return read_table(spark, data_dir, COVERAGE_SNAPSHOTS).withColumn("captured_at", F.col("captured_at").cast("timestamp_ntz"))

@@ -14,7 +14,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["ridership_records", "wifi_records", "feed_pages", "ridership_corrections"]
+TABLES = ["ridership_records", "wifi_records", "feed_pages", "ridership_corrections", "coverage_snapshots"]
 
 
 def data_root() -> str:
