@@ -161,7 +161,7 @@ def register(spark: SparkSession) -> None:
     spark.dataSource.register(PagedJsonSource)
 
 
-def paged_scan(
+def read_pages(
     spark: SparkSession,
     base_url: str,
     resource_id: str,
@@ -176,20 +176,20 @@ def paged_scan(
     timeout: float = 60.0,
     transport: str | None = None,
     transport_options: dict | None = None,
-) -> DataFrame:
-    """Records of a paged API resource as ``src_seq`` plus text fields, as a sequential read returns them.
+) -> tuple[DataFrame, int | None]:
+    """The records that a sequential read returns, with their page and position, and the offset of the empty page that ended it.
 
     Pages are fetched once, in parallel, and landed under the checkpoint
     folder before any further processing, so later actions never refetch.
+    The offset is None if ``max_pages`` ended the read.
     """
     check_query_params(query_params)
     register(spark)
-    fields = fields or list(schemas.RIDERSHIP_FIELDS)
     reader = (
         spark.read.format("paged_json")
         .option("base_url", base_url)
         .option("resource_id", resource_id)
-        .option("fields", ",".join(fields))
+        .option("fields", ",".join(fields or schemas.RIDERSHIP_FIELDS))
         .option("page_size", page_size)
         .option("page_offset", page_offset)
         .option("partitions", partitions)
@@ -211,6 +211,16 @@ def paged_scan(
     rows = landed.where(~F.col("end_of_data"))
     if first_empty is not None:
         rows = rows.where(F.col("page_offset") < F.lit(first_empty))
+    return rows.drop("end_of_data"), first_empty
+
+
+def paged_scan(spark: SparkSession, base_url: str, resource_id: str, fields: list[str] | None = None, **options) -> DataFrame:
+    """Records of a paged API resource as ``src_seq`` plus text fields, as a sequential read returns them.
+
+    ``options`` are those of ``read_pages``.
+    """
+    fields = fields or list(schemas.RIDERSHIP_FIELDS)
+    rows, _ = read_pages(spark, base_url, resource_id, fields, **options)
     return rows.select("src_seq", *fields)
 
 

@@ -18,5 +18,6 @@ def serve(url, params, headers, auth, timeout, rows=25, log="", fail_status=None
     if fail_status:
         raise RuntimeError(f"{url} returned HTTP {fail_status}")
     start, limit = int(params["$offset"]), int(params["$limit"])
-    return [{"transit_timestamp": "2024-01-01T00:00:00.000", "ridership": i, "station_complex": f"c{i}"}
+    return [{"transit_timestamp": "2024-01-01T00:00:00.000", "ridership": i, "station_complex": f"c{i}",
+             "payment_method": "contactless", "fare_class_category": "Tap - Standard"}
             for i in range(start, min(start + limit, rows))]
