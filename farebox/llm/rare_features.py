@@ -1,21 +1,19 @@
 """Similarity digests of texts from their improbable features.
 
-Every 64-byte window of a text has an entropy.  Windows whose entropy is rare in
+Every 16-byte window of a text has an entropy.  Windows whose entropy is rare in
 the corpus rank first; a window that ranks first in enough of its neighbourhoods
 becomes a feature.  Features go into 256-byte Bloom filters, a new one whenever
 the last is full, and two digests are compared by the bits their filters share
 beyond what chance explains.
 
-Short texts have too few rare windows to compare, so every short window of them
-is a feature.  Texts of middling length have filters of both kinds, and two
-digests are compared by a kind they share.
+All lengths have features of this one kind, so a part of a text is like the whole.  A text
+with fewer windows than compete in a neighbourhood has its rarest as only feature.
 """
 
 from __future__ import annotations
 
 import base64
 from collections.abc import Iterator
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,13 +22,11 @@ from pyspark.sql import functions as F
 
 from farebox.llm.common import documents, in_chunks, texts_of
 
-WINDOW = 64
+WINDOW = 16
 #: Entropy classes between no and most entropy of a window.
 CLASSES = 1024
 #: Neighbouring windows that compete, and how many neighbourhoods a feature must win.
-NEIGHBOURS, WINS = 64, 16
-#: Texts of fewer characters use shorter windows only; up to twice as many, both kinds.
-FEW_CHARACTERS, SHORT_WINDOW = 256, 8
+NEIGHBOURS, WINS = 32, 8
 #: Bytes of a filter, features it takes, and bits each feature sets.
 FILTER, FEATURES, BITS = 256, 160, 5
 CHUNK = 1 << 20
@@ -44,7 +40,7 @@ def entropy_classes(raw: np.ndarray) -> np.ndarray:
     """The entropy class of every window of the bytes, updated from one window to the next."""
     if len(raw) < WINDOW:
         return np.empty(0, np.int64)
-    # How often each byte stands in the 63 places before it, and in the 63 after.
+    # How often each byte stands in the places before it that share a window with it, and in those after.
     before, after = np.zeros(len(raw), np.uint8), np.zeros(len(raw), np.uint8)
     for shift in range(1, WINDOW):
         same = (raw[shift:] == raw[:-shift]).view(np.uint8)
@@ -57,9 +53,9 @@ def entropy_classes(raw: np.ndarray) -> np.ndarray:
     return np.clip((most - repeated) * (CLASSES - 1) // most, 0, CLASSES - 1)
 
 
-def _window_hashes(raw: np.ndarray, window: int = WINDOW) -> np.ndarray:
+def _window_hashes(raw: np.ndarray) -> np.ndarray:
     h, step = BYTE_CODES[raw], 1
-    while step < window:
+    while step < WINDOW:
         h = h[:-step] * np.uint64(0x9E3779B97F4A7C15 + 2 * step) + h[step:]
         step *= 2
     return (h ^ h >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9)
@@ -152,36 +148,9 @@ def rarity_ranks(docs: DataFrame) -> np.ndarray:
     return rank
 
 
-class Digest(NamedTuple):
-    """The filters of one text, of its rare windows and of all its short ones; either may be missing."""
-
-    rare: np.ndarray
-    short: np.ndarray
-
-    def likeness(self, other: Digest) -> float:
-        """0 to 1, by the rare windows if both have them, else by the short ones."""
-        if len(self.rare) and len(other.rare):
-            return likeness(self.rare, other.rare)
-        return likeness(self.short, other.short) if len(self.short) and len(other.short) else float(self.empty and other.empty)
-
-    @property
-    def empty(self) -> bool:
-        return not len(self.rare) and not len(self.short)
-
-    def encoded(self) -> str:
-        """Base64 of the rare windows' filters, then a dot and that of the short ones' if there are any."""
-        rare, short = (base64.b64encode(d.tobytes()).decode() for d in self)
-        return f"{rare}.{short}" if short else rare
-
-
-def digest(text: str, rank: np.ndarray) -> Digest:
-    """The filters of one text, of the kinds that its length calls for."""
-    raw, rare, short = text.encode(), NOTHING, NOTHING
-    if len(text) >= FEW_CHARACTERS:
-        rare = features_of(raw, rank)
-    if 0 < len(text) < 2 * FEW_CHARACTERS:
-        short = _window_hashes(np.frombuffer(raw.ljust(SHORT_WINDOW, b"\0"), np.uint8), SHORT_WINDOW)
-    return Digest(filters_of(rare), filters_of(short))
+def digest(text: str, rank: np.ndarray) -> np.ndarray:
+    """The filters of one text."""
+    return filters_of(features_of(text.encode(), rank))
 
 
 def with_next(docs: DataFrame) -> DataFrame:
@@ -235,12 +204,12 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
                 out, size = [], 0
             last, kept = row, mine
 
-    def compared(row: tuple, mine: Digest, following: str, theirs: Digest, rank: np.ndarray) -> dict:
+    def compared(row: tuple, mine: np.ndarray, following: str, theirs: np.ndarray, rank: np.ndarray) -> dict:
         text, cut = row[3], len(row[3]) // 3
         edited = text[: len(text) - cut] + following[:cut]
         changed = digest(edited, rank)
-        codes = mine.encoded(), changed.encoded()
-        values = row[2], len(text), edited, *codes, mine.likeness(changed), mine.likeness(theirs)
+        codes = (base64.b64encode(d.tobytes()).decode() for d in (mine, changed))
+        values = row[2], len(text), edited, *codes, likeness(mine, changed), likeness(mine, theirs)
         return dict(zip(schema.names, values, strict=True))
 
     schema = pa.schema([

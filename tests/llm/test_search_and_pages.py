@@ -52,11 +52,11 @@ def test_entropy_of_each_window_matches_its_byte_counts():
     raw = np.random.default_rng(1).integers(97, 110, 600).astype(np.uint8)
     classes = rare_features.entropy_classes(raw)
     for i, got in enumerate(classes):
-        n = np.bincount(raw[i : i + 64])
+        n = np.bincount(raw[i : i + rare_features.WINDOW])
         n = n[n > 0]
-        share = 1 - (n * np.log2(n)).sum() / (64 * 6)
+        share = 1 - (n * np.log2(n)).sum() / (rare_features.WINDOW * np.log2(rare_features.WINDOW))
         assert abs(got - int(share * (rare_features.CLASSES - 1))) <= 1
-    assert len(classes) == 537
+    assert len(classes) == 601 - rare_features.WINDOW
 
 
 def test_fingerprints_follow_their_texts(frame):
@@ -86,6 +86,18 @@ def test_texts_cut_to_few_characters_stay_alike(frame):
     assert all(len(got[k].edited) < 256 and got[k].near_edited > 0.5 for k in range(1, 42, 2))
 
 
+def test_a_part_is_like_the_whole_at_every_length(frame):
+    texts = [prose(k, 400) for k in range(30)]
+    rank = rare_features.rarity_ranks(frame(list(enumerate(texts))))
+
+    def alike(a: str, b: str) -> float:
+        return rare_features.likeness(rare_features.digest(a, rank), rare_features.digest(b, rank))
+
+    for n in (100, 250, 260, 500, 520, 1000):
+        assert min(alike(t[:n], t) for t in texts) > 0.9
+        assert sorted(alike(t[:n], other) for t, other in zip(texts, texts[1:], strict=False))[14] < 0.3
+
+
 texts_equal = prose(77, 200)
 
 PAGE = """<html><head><title>t</title></head><body class="has-sidebar"><div class="cookie-notice">We use cookies</div>
