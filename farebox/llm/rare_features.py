@@ -30,6 +30,8 @@ NEIGHBOURS, WINS = 32, 8
 #: Bytes of a filter, features it takes, and bits each feature sets.
 FILTER, FEATURES, BITS = 256, 160, 5
 CHUNK = 1 << 20
+#: Bytes of text that a task compares, as long as that takes no more than ``MOST_BLOCKS`` tasks; then tasks grow.
+BLOCK, MOST_BLOCKS = 64 << 20, 4096
 NOTHING = np.empty(0, np.uint64)
 BYTE_CODES = np.random.default_rng(23).integers(1, 1 << 63, 256, np.uint64)
 #: What the n-th equal byte of a window adds to n log n, in millionths.
@@ -120,8 +122,8 @@ def likeness(a: np.ndarray, b: np.ndarray) -> float:
     return total / float(set_few.sum())
 
 
-def rarity_ranks(docs: DataFrame) -> np.ndarray:
-    """The rank of each entropy class by its share of all windows of all texts, rarest first."""
+def window_counts(docs: DataFrame) -> np.ndarray:
+    """How many windows of all texts fall into each entropy class."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(CLASSES, np.int64)
@@ -141,6 +143,12 @@ def rarity_ranks(docs: DataFrame) -> np.ndarray:
     counts = np.zeros(CLASSES, np.int64)
     for r in docs.select("text").mapInArrow(count, "class long, n long").groupBy("class").agg(F.sum("n").alias("n")).collect():
         counts[r["class"]] = r.n
+    return counts
+
+
+def rarity_ranks(counts: np.ndarray) -> np.ndarray:
+    """The rank of each entropy class by its share of all windows, rarest first."""
+    counts = counts.copy()
     # Windows of hardly any entropy are padding and rules: they come last however rare they are.
     counts[: CLASSES // 6] = counts.max() + 1
     rank = np.empty(CLASSES, np.int64)
@@ -153,16 +161,17 @@ def digest(text: str, rank: np.ndarray) -> np.ndarray:
     return filters_of(features_of(text.encode(), rank))
 
 
-def with_next(docs: DataFrame) -> DataFrame:
+def with_next(docs: DataFrame, n_bytes: int = 0) -> DataFrame:
     """Rows in blocks, sorted so that each document's successor by descending ``doc_id`` follows it.
 
-    Blocks are ranges of ids.  The first row of a block also closes the block
+    Blocks are ranges of ids, as many as ``n_bytes`` of text call for, and at least as
+    many as the session's shuffle partitions.  The first row of a block also closes the block
     before it, marked ``extra``, and the very first one closes the last block.
     """
     ids = docs.select("doc_id").where("doc_id is not null")
-    blocks = docs.sparkSession.conf.get("spark.sql.shuffle.partitions")
+    blocks = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), min(n_bytes // BLOCK, MOST_BLOCKS))
     edges = ids.agg(
-        F.percentile_approx("doc_id", [i / int(blocks) for i in range(1, int(blocks) + 1)], 10_000).alias("edges"),
+        F.percentile_approx("doc_id", [i / blocks for i in range(1, blocks + 1)], 10_000).alias("edges"),
         F.max("doc_id").alias("top"),
     ).first()
     heads = sorted({*(edges.edges or []), edges.top} - {None}, reverse=True)  # ids that open a block
@@ -175,7 +184,7 @@ def with_next(docs: DataFrame) -> DataFrame:
     is_head = F.coalesce(F.array_contains(opening, F.col("doc_id")), F.lit(False)) if heads else F.lit(False)
     spread = rows.select("doc_id", "text", F.explode(F.when(is_head, copies).otherwise(places)).alias("at"))
     spread = spread.select("at.block", "at.extra", "doc_id", "text")
-    return spread.repartition("block").sortWithinPartitions("block", "extra", F.desc("doc_id"), F.xxhash64("text"))
+    return spread.repartition(blocks, "block").sortWithinPartitions("block", "extra", F.desc("doc_id"), F.xxhash64("text"))
 
 
 def compare_with_edits(docs: DataFrame) -> DataFrame:
@@ -187,7 +196,8 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
     Returns ``doc_id, text_chars, edited, fingerprint, edited_fingerprint,
     near_edited, near_next``.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(rarity_ranks(docs))
+    counts = window_counts(docs)
+    shared = docs.sparkSession.sparkContext.broadcast(rarity_ranks(counts))
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -217,7 +227,7 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
         ("fingerprint", pa.string()), ("edited_fingerprint", pa.string()), ("near_edited", pa.float64()), ("near_next", pa.float64()),
     ])
     result = f"doc_id {kind}, text_chars long, edited string, fingerprint string, edited_fingerprint string, near_edited double, near_next double"
-    return with_next(docs).mapInArrow(compare, result)
+    return with_next(docs, int(counts.sum())).mapInArrow(compare, result)
 
 
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple | None]:

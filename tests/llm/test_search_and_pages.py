@@ -75,7 +75,7 @@ def test_fingerprints_follow_their_texts(frame):
 
 def test_rarity_does_not_depend_on_files(frame):
     docs = frame([(i, prose(i, 5 + i % 30)) for i in range(200)] + ODD)
-    one, many = (rare_features.rarity_ranks(docs.repartition(n, "text")) for n in (1, 40))
+    one, many = (rare_features.window_counts(docs.repartition(n, "text")) for n in (1, 40))
     assert (one == many).all()
 
 
@@ -88,7 +88,7 @@ def test_texts_cut_to_few_characters_stay_alike(frame):
 
 def test_a_part_is_like_the_whole_at_every_length(frame):
     texts = [prose(k, 400) for k in range(30)]
-    rank = rare_features.rarity_ranks(frame(list(enumerate(texts))))
+    rank = rare_features.rarity_ranks(rare_features.window_counts(frame(list(enumerate(texts)))))
 
     def alike(a: str, b: str) -> float:
         return rare_features.likeness(rare_features.digest(a, rank), rare_features.digest(b, rank))
