@@ -289,3 +289,18 @@ def test_reload_through_the_api_reader_equals_the_landed_pages(spark, data_dir):
     assert got and got == sorted(map(tuple, want.select(*store.table(DAILY_AGGREGATE).columns).collect()), key=str)
     again = loads.api_reload_and_refresh(spark, data_dir, store)
     assert sorted(map(tuple, again.collect()), key=str) == got
+
+
+def test_stored_values_are_those_of_the_callers_transform(spark, small_dir):
+    def shout(pdf):
+        # The point default has been applied by now, and typing has not.
+        assert pdf["georeference"].notna().all()
+        return pdf.assign(borough=pdf["borough"].str.upper(), verizon="Yes")
+
+    got = loads.custom_transform_load(spark, small_dir, shout)
+    plain = base.load_coverage_rows(spark, small_dir)
+    want = plain.withColumn("borough", F.upper("borough")).withColumn("verizon", F.lit(True))
+    rows = normalized(spark_rows(got.drop("verizon"))[0])
+    # A record whose own flag cannot be read is valid once the transform has set it.
+    assert set(normalized(spark_rows(want.drop("verizon"))[0])) <= set(rows) and rows
+    assert got.where("not verizon or verizon is null").count() == 0
