@@ -28,10 +28,13 @@ from farebox.operators.cleaning import (
 from farebox.operators.dedup import first_per_key
 from farebox.operators.joins import broadcast_if_small
 from farebox.operators.slicing import filter_since
+from farebox.sinks.store import TransitStore
 from farebox.sources.tables import read_ridership_records, read_wifi_records
 
 # Both pipelines load ridership from the first hour of 2024 onwards.
 RIDERSHIP_CUTOFF = "2024-01-01T00:00:00"
+# The clean rows are a result, not a stored table; only their rejected records are stored under this name.
+CLEAN_RIDERSHIP = "clean_ridership"
 
 
 def typed_ridership(raw: DataFrame) -> DataFrame:
@@ -109,8 +112,14 @@ def profile_for_join(spark: SparkSession, data_dir: str, *columns: str) -> DataF
     return broadcast_if_small(profile, bound=read_wifi_records(spark, data_dir))
 
 
-def clean_ridership_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed, validated, deduplicated ridership since 2024-01-01, without a row cap."""
+def clean_ridership_rows(spark: SparkSession, data_dir: str, store: TransitStore | None = None) -> DataFrame:
+    """Typed, validated, deduplicated ridership since 2024-01-01, without a row cap.
+
+    The store's ``clean_ridership_rejects`` gets every rejected record with its reason.
+    """
+    store = store or TransitStore.scratch(spark)
+    store.create_namespaces()
+    store.write_rejects(CLEAN_RIDERSHIP, ridership_quarantine(read_ridership_records(spark, data_dir)))
     return load_clean_ridership(spark, data_dir)
 
 

@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
-from farebox.plans import quality
+from farebox.functions.parsing import to_timestamp_ntz
+from farebox.plans import base, quality
+from farebox.sinks.store import TransitStore
 from tests.compare import assert_same_rows
 from tests.conftest import duck_for
 
@@ -31,8 +34,6 @@ def test_matches_reference_sql(spark, data_dir, plan, sql):
 
 
 def test_running_max_crosses_blocks(spark):
-    from pyspark.sql import functions as F
-
     from farebox.operators.sequence import running_max_before
 
     rows = [(i, (i * 7919) % 101) for i in range(300)]
@@ -42,4 +43,21 @@ def test_running_max_crosses_blocks(spark):
     for seq, v in rows:
         assert got[seq] == best
         best = v if best is None else max(best, v)
-    assert F is not None
+
+
+def test_columns_of_an_empty_table_are_reported(spark):
+    raw = spark.createDataFrame([], "src_seq long, ridership string, borough string")
+    got = {tuple(r) for r in quality.column_profile(raw, "t", {"ridership": "double"}).collect()}
+    assert got == {("t", "ridership", 0, 0, 0, 0, 0), ("t", "borough", 0, 0, 0, 0, 0)}
+
+
+def test_clean_rows_leave_their_rejects_in_the_quarantine(spark, odd_dir):
+    store = TransitStore.scratch(spark)
+    base.clean_ridership_rows(spark, odd_dir, store)
+    got = {(r.src_seq, r.column, r.reason) for r in store.rejects(base.CLEAN_RIDERSHIP).collect()}
+    report = quality.rejected_records_report(spark, odd_dir).where("source = 'ridership'").join(
+        base.read_ridership_records(spark, odd_dir).select("src_seq", "transit_timestamp"), "src_seq")
+    # Records from before the cutoff are out of scope; those without a readable time are rejected.
+    at = to_timestamp_ntz("transit_timestamp")
+    wanted = report.where(at.isNull() | (at >= F.lit(base.RIDERSHIP_CUTOFF).cast("timestamp_ntz")))
+    assert got == {(r.src_seq, r.column, r.reason) for r in wanted.collect()} and got
