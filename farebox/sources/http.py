@@ -2,12 +2,12 @@
 
 ``paged_json`` requests ``{base_url}/{resource_id}.json`` with ``$limit``,
 ``$offset`` and ``$order`` and turns each record into a row of text fields.
-Partition ``i`` of ``n`` requests pages ``i, i + n, i + 2n, ...`` until an empty
-page or the page bound, so ``n`` both parallelises the scan and caps the load
-on the server.  Each partition also emits an end-of-data marker for the empty
-page it stopped at; ``paged_scan`` lands the rows once in the checkpoint
-folder and drops everything at or beyond the first empty page, which is
-exactly what a sequential reader would have returned.
+Partition ``i`` of the ``n`` of a resource requests its pages ``i, i + n, i + 2n,
+...`` until an empty page or the page bound.  Each partition also emits an
+end-of-data marker for the empty page it stopped at; ``read_pages`` lands the rows
+once in the checkpoint folder and drops everything at or beyond the first empty
+page, which is exactly what a sequential reader would have returned.  Any number
+of resources are read in one scan.
 
 Semantics kept from the sequential reader: only an empty page ends the scan
 (a short page does not), and ``max_pages`` bounds the absolute offset
@@ -24,11 +24,12 @@ which serves both tests without a network and replays of landed pages.
 from __future__ import annotations
 
 import base64
+import hashlib
 import importlib
 import json
+import os
 import urllib.parse
 import urllib.request
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,7 +38,7 @@ from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 from farebox import schemas
 from farebox.functions.json_text import split_records
 from farebox.session import fresh_dir
-from farebox.sources.pages import check_query_params
+from farebox.sources.pages import check_query_params, latest_fetches
 
 DEFAULT_PAGE_SIZE = 1000
 
@@ -87,20 +88,23 @@ def _text(v) -> str | None:
 
 
 class PageStripe(InputPartition):
-    """Every ``count``-th page starting with page ``index``."""
+    """Every ``count``-th page of a resource, beginning with page ``index`` after row ``start``."""
 
-    def __init__(self, index: int, count: int):
+    def __init__(self, resource_id: str, start: int, page_size: int, index: int, count: int):
+        self.resource_id = resource_id
+        self.start = start
+        self.page_size = page_size
         self.index = index
         self.count = count
 
 
 class PagedJsonReader(DataSourceReader):
     def __init__(self, schema, options: dict):
-        self.fields = [f.name for f in schema.fields][4:]
+        self.fields = [f.name for f in schema.fields][5:]
         o = {k.lower(): v for k, v in options.items()}
-        self.url = f"{o['base_url'].rstrip('/')}/{o['resource_id']}.json"
-        self.page_size = int(o.get("page_size", DEFAULT_PAGE_SIZE))
-        self.start = int(o.get("page_offset", 0))
+        self.base_url = o["base_url"].rstrip("/")
+        # Of each resource: its id, the row to start from and the page size.
+        self.resources = json.loads(o["resources"])
         self.max_pages = int(o["max_pages"]) if o.get("max_pages") not in (None, "") else None
         self.stripes = max(1, int(o.get("partitions", 4)))
         self.params = check_query_params(json.loads(o.get("query_params", "{}")))
@@ -119,25 +123,27 @@ class PagedJsonReader(DataSourceReader):
         return [_text(known.get(f)) for f in self.fields]
 
     def partitions(self):
-        return [PageStripe(i, self.stripes) for i in range(self.stripes)]
+        return [PageStripe(*resource, i, self.stripes) for resource in self.resources for i in range(self.stripes)]
 
     def read(self, partition: PageStripe):
         fetch = _resolve(self.transport)
+        resource, page_size = partition.resource_id, partition.page_size
+        url = f"{self.base_url}/{resource}.json"
         k = partition.index
         while True:
-            offset = self.start + k * self.page_size
-            if self.max_pages is not None and not (offset / self.page_size < self.max_pages):
+            offset = partition.start + k * page_size
+            if self.max_pages is not None and not (offset / page_size < self.max_pages):
                 return
-            params = {"$limit": self.page_size, "$offset": offset, "$order": self.order, **self.params}
+            params = {"$limit": page_size, "$offset": offset, "$order": self.order, **self.params}
             if self.transport:
-                records = fetch(self.url, params, self.headers, self.auth, self.timeout, **self.transport_options)
+                records = fetch(url, params, self.headers, self.auth, self.timeout, **self.transport_options)
             else:
-                records = fetch(self.url, params, self.headers, self.auth, self.timeout)
+                records = fetch(url, params, self.headers, self.auth, self.timeout)
             if not records:
-                yield (offset, None, None, True, *([None] * len(self.fields)))
+                yield (resource, offset, None, None, True, *([None] * len(self.fields)))
                 return
             for pos, rec in enumerate(records):
-                yield (offset, pos, offset + pos, False, *self.values(rec))
+                yield (resource, offset, pos, offset + pos, False, *self.values(rec))
             k += partition.count
 
 
@@ -151,7 +157,7 @@ class PagedJsonSource(DataSource):
     def schema(self) -> str:
         fields = self.options.get("fields") or ",".join(schemas.RIDERSHIP_FIELDS)
         cols = ", ".join(f"`{f.strip()}` string" for f in fields.split(","))
-        return f"page_offset bigint, position int, src_seq bigint, end_of_data boolean, {cols}"
+        return f"resource_id string, page_offset bigint, position int, src_seq bigint, end_of_data boolean, {cols}"
 
     def reader(self, schema) -> PagedJsonReader:
         return PagedJsonReader(schema, self.options)
@@ -164,10 +170,8 @@ def register(spark: SparkSession) -> None:
 def read_pages(
     spark: SparkSession,
     base_url: str,
-    resource_id: str,
+    resources: dict[str, tuple[int, int]],
     fields: list[str] | None = None,
-    page_size: int = DEFAULT_PAGE_SIZE,
-    page_offset: int = 0,
     max_pages: int | None = None,
     query_params: dict | None = None,
     headers: dict | None = None,
@@ -176,22 +180,21 @@ def read_pages(
     timeout: float = 60.0,
     transport: str | None = None,
     transport_options: dict | None = None,
-) -> tuple[DataFrame, int | None]:
-    """The records that a sequential read returns, with their page and position, and the offset of the empty page that ended it.
+) -> DataFrame:
+    """The records that sequential reads of ``resources`` return, with their resource, page and position.
 
-    Pages are fetched once, in parallel, and landed under the checkpoint
-    folder before any further processing, so later actions never refetch.
-    The offset is None if ``max_pages`` ended the read.
+    ``resources`` gives for each resource id the row to start from and the page
+    size.  ``partitions`` requests at a time go to each.  Pages are fetched once
+    and landed under the checkpoint folder before any further processing, so
+    later actions never refetch.
     """
     check_query_params(query_params)
     register(spark)
     reader = (
         spark.read.format("paged_json")
         .option("base_url", base_url)
-        .option("resource_id", resource_id)
+        .option("resources", json.dumps([[resource, *place] for resource, place in resources.items()]))
         .option("fields", ",".join(fields or schemas.RIDERSHIP_FIELDS))
-        .option("page_size", page_size)
-        .option("page_offset", page_offset)
         .option("partitions", partitions)
         .option("query_params", json.dumps(query_params or {}))
         .option("headers", json.dumps(headers or {}))
@@ -206,47 +209,58 @@ def read_pages(
     landing = f"{fresh_dir(spark, 'pages')}/rows"
     reader.load().write.parquet(landing)
     landed = spark.read.parquet(landing)
-    # The first empty page of the whole read is one number.
-    first_empty = landed.where("end_of_data").agg(F.min("page_offset").alias("_stop")).first()._stop
-    rows = landed.where(~F.col("end_of_data"))
-    if first_empty is not None:
-        rows = rows.where(F.col("page_offset") < F.lit(first_empty))
-    return rows.drop("end_of_data"), first_empty
+    # The first empty page of each resource: a row for each.
+    ends = landed.where("end_of_data").groupBy("resource_id").agg(F.min("page_offset").alias("_end"))
+    rows = landed.where(~F.col("end_of_data")).join(F.broadcast(ends), "resource_id", "left")
+    return rows.where(F.col("_end").isNull() | (F.col("page_offset") < F.col("_end"))).drop("end_of_data", "_end")
 
 
-def paged_scan(spark: SparkSession, base_url: str, resource_id: str, fields: list[str] | None = None, **options) -> DataFrame:
+def paged_scan(
+    spark: SparkSession,
+    base_url: str,
+    resource_id: str,
+    fields: list[str] | None = None,
+    page_size: int = DEFAULT_PAGE_SIZE,
+    page_offset: int = 0,
+    **options,
+) -> DataFrame:
     """Records of a paged API resource as ``src_seq`` plus text fields, as a sequential read returns them.
 
     ``options`` are those of ``read_pages``.
     """
     fields = fields or list(schemas.RIDERSHIP_FIELDS)
-    rows, _ = read_pages(spark, base_url, resource_id, fields, **options)
+    rows = read_pages(spark, base_url, {resource_id: (page_offset, page_size)}, fields, **options)
     return rows.select("src_seq", *fields)
 
 
+def _page_name(resource_id: str, offset: int) -> str:
+    return hashlib.md5(f"{resource_id}/{offset}".encode()).hexdigest()
+
+
+def land_answers(spark: SparkSession, pages: DataFrame) -> str:
+    """Writes the latest landed fetch of every offset to a folder of its own, for ``landed_pages_transport``; returns where."""
+    latest = pages.join(latest_fetches(pages).select("page_id"), "page_id", "left_semi")
+    name = F.md5(F.concat_ws("/", "resource_id", F.col("page_offset").cast("string")).cast("binary"))
+    folder = f"{fresh_dir(spark, 'answers')}/pages"
+    latest.select("body", name.alias("page")).repartition("page").write.partitionBy("page").parquet(folder)
+    return folder.removeprefix("file:")
+
+
 def landed_pages_transport(
     url: str, params: dict, headers: dict, auth, timeout: float, landed_pages: str = ""
 ) -> list:
-    """Serve a page from landed fetches (``feed_pages``): the latest fetch of the requested offset.
+    """Serve a page from landed fetches (see ``land_answers``): the latest fetch of the requested offset.
 
     Lets the paged reader replay an archive of landed pages exactly as the
     API served them; a never-landed offset reads as an empty page.
     """
-    import pyarrow.compute as pc
     import pyarrow.parquet as pq
 
     resource = url.rstrip("/").rsplit("/", 1)[-1].removesuffix(".json")
-    offset = int(params["$offset"])
-    table = pq.read_table(
-        landed_pages,
-        columns=["page_id", "resource_id", "page_offset", "body"],
-        filters=[("resource_id", "=", resource), ("page_offset", "=", offset)],
-    )
-    if table.num_rows == 0:
+    folder = f"{landed_pages}/page={_page_name(resource, int(params['$offset']))}"
+    if not os.path.isdir(folder):
         return []
-    latest = pc.max(table["page_id"]).as_py()
-    body = table.filter(pc.equal(table["page_id"], latest))["body"][0].as_py()
-    return read_records(body)
+    return read_records(pq.read_table(folder, columns=["body"])["body"][0].as_py())
 
 
 def landed_rows_transport(
@@ -273,33 +287,28 @@ def coverage_api_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def ridership_api_scans(spark: SparkSession, data_dir: str, partitions: int = 4) -> dict[str, DataFrame]:
-    """Every landed ridership feed, by resource id, replayed from offset 0 to its first empty page.
+def ridership_api_scan(spark: SparkSession, data_dir: str, partitions: int = 4) -> DataFrame:
+    """The records of every landed ridership feed, replayed from offset 0 to its first empty page.
 
     The landed fetches of ``data_dir`` stand in for the live API: each request
     is answered with the latest landed fetch of that offset, so the paging
     rules, the parallel stripes and the landing step all run as against the
     live service.
     """
-    from farebox.sources.tables import FEED_PAGES, read_feed_pages, table_path
+    from farebox.sources.tables import read_feed_pages
 
     pages = read_feed_pages(spark, data_dir)
     feeds = pages.groupBy("resource_id").agg(F.max("page_size").alias("page_size")).orderBy("resource_id").collect()
-    return {
-        feed.resource_id: paged_scan(
-            spark,
-            "landed://feed",
-            feed.resource_id,
-            page_size=feed.page_size,
-            partitions=partitions,
-            transport="farebox.sources.http:landed_pages_transport",
-            transport_options={"landed_pages": table_path(data_dir, FEED_PAGES)},
-        )
-        for feed in feeds
-    }
+    return read_pages(
+        spark,
+        "landed://feed",
+        {feed.resource_id: (0, feed.page_size) for feed in feeds},
+        partitions=partitions,
+        transport="farebox.sources.http:landed_pages_transport",
+        transport_options={"landed_pages": land_answers(spark, pages)},
+    )
 
 
 def paged_api_scan(spark: SparkSession, data_dir: str, partitions: int = 4) -> DataFrame:
     """The records of every landed ridership feed as the parallel paged reader returns them."""
-    scans = ridership_api_scans(spark, data_dir, partitions)
-    return reduce(lambda a, b: a.unionByName(b), [scan.withColumn("resource_id", F.lit(feed)) for feed, scan in scans.items()])
+    return ridership_api_scan(spark, data_dir, partitions).select("src_seq", *schemas.RIDERSHIP_FIELDS, "resource_id")

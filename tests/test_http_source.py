@@ -8,7 +8,7 @@ import tempfile
 import pytest
 
 from farebox.plans import slices
-from farebox.sources.http import paged_api_scan, paged_scan
+from farebox.sources.http import paged_api_scan, paged_scan, read_pages
 
 FAKE = "tests.fake_api:serve"
 
@@ -58,3 +58,10 @@ def test_replayed_landed_pages_equal_the_page_window(spark, data_dir):
     got = sorted(r.src_seq for r in paged_api_scan(spark, data_dir).collect())
     want = sorted(r.src_seq for r in slices.page_window_records(spark, data_dir).collect())
     assert got == want and got
+
+
+def test_several_resources_are_read_in_one_scan(spark, tmp_path):
+    rows = read_pages(spark, "https://api.example", {"abcd": (0, 10), "efgh": (20, 2)}, ["ridership"], transport=FAKE,
+                      transport_options={"rows": 25}, partitions=2).collect()
+    got = {f: sorted(r.src_seq for r in rows if r.resource_id == f) for f in ("abcd", "efgh")}
+    assert got == {"abcd": list(range(25)), "efgh": list(range(20, 25))}
