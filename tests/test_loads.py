@@ -304,3 +304,19 @@ def test_stored_values_are_those_of_the_callers_transform(spark, small_dir):
     # A record whose own flag cannot be read is valid once the transform has set it.
     assert set(normalized(spark_rows(want.drop("verizon"))[0])) <= set(rows) and rows
     assert got.where("not verizon or verizon is null").count() == 0
+
+
+def test_all_api_feeds_are_stored_in_one_write(spark, tmp_path):
+    # Made-up pages: both feeds serve one key, and each has a record of its own.
+    def record(hour, ridership):
+        return (f'{{"transit_timestamp":"2024-01-01T0{hour}:00:00.000","station_complex":"A","payment_method":"p",'
+                f'"fare_class_category":"f","ridership":"{ridership}"}}')
+
+    pages = [(0, "a", 0, 10, f"[{record(1, 1)},{record(2, 2)}]"), (1, "b", 0, 10, f"[{record(1, 9)},{record(3, 3)}]")]
+    frame = spark.createDataFrame(pages, "page_id long, resource_id string, page_offset long, page_size int, body string")
+    frame.write.parquet(f"{tmp_path}/feed_pages.parquet")
+    spark.createDataFrame([], loads.schemas.RAW_WIFI).coalesce(1).write.parquet(f"{tmp_path}/wifi_records.parquet")
+    store = TransitStore.scratch(spark)
+    loads.api_reload_and_refresh(spark, str(tmp_path), store)
+    assert sorted(r.ridership for r in store.table("subway_ridership").collect()) == [1, 2, 3]
+    assert len(store.pieces("subway_ridership")) == 1
