@@ -61,3 +61,24 @@ def test_clean_rows_leave_their_rejects_in_the_quarantine(spark, odd_dir):
     at = to_timestamp_ntz("transit_timestamp")
     wanted = report.where(at.isNull() | (at >= F.lit(base.RIDERSHIP_CUTOFF).cast("timestamp_ntz")))
     assert got == {(r.src_seq, r.column, r.reason) for r in wanted.collect()} and got
+
+
+def test_repeated_keys_are_found_with_one_shuffle_and_no_sort_before_it(spark):
+    # Made-up records: two copies that agree, two with a value under another column, three with two ridership texts.
+    names = ["src_seq", *quality.schemas.RIDERSHIP_FIELDS]
+
+    def record(seq, key, **values):
+        return tuple({"src_seq": seq, "station_complex": key, **values}.get(n) for n in names)
+
+    rows = [
+        record(1, "same", ridership="1"), record(2, "same", ridership="1"),
+        record(3, "moved", latitude="1"), record(4, "moved", longitude="1"),
+        record(5, "texts", ridership="1"), record(6, "texts"), record(7, "texts", ridership="1"),
+        record(8, "once"), record(9, None), record(10, None),
+    ]
+    raw = spark.createDataFrame(rows, ", ".join(f"{n} {'long' if n == 'src_seq' else 'string'}" for n in names))
+    found = quality.repeated_keys(raw)
+    got = {r.station_complex: (r.copies, r.first_src_seq, r.last_src_seq, r.distinct_ridership, r.conflicting) for r in found.collect()}
+    assert got == {"same": (2, 1, 2, 1, False), "moved": (2, 3, 4, 1, True), "texts": (3, 5, 7, 2, True), None: (2, 9, 10, 1, False)}
+    plan = found._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
+    assert plan.count("Exchange") == 1 and "Sort" not in plan.split("Exchange")[-1]
