@@ -150,3 +150,15 @@ def test_newest_rows_matches_a_full_sort(spark, n, block):
     ordered = sorted((r for r in data if r[1] is not None), key=lambda r: (-int(r[1].replace("-", "").replace(":", "").replace(" ", "")), r[0]))
     want = [(seq, i + 1) for i, (seq, _) in enumerate(ordered[:n])]
     assert got == want
+
+
+def test_first_per_key_sorts_only_after_the_shuffle(spark):
+    from farebox.operators.dedup import first_per_key
+
+    df = spark.createDataFrame([(1, "a", 3), (2, "a", 1), (3, None, 2), (4, None, 5)], "v int, k string, seq long")
+    first = first_per_key(df, ["k"], ("seq",))
+    assert sorted(r.v for r in first.collect()) == [2, 3]
+    plan = first._jdf.queryExecution().sparkPlan().toString()
+    assert "RepartitionBy" in plan or "Exchange" in plan
+    before_shuffle = plan.split("Exchange")[-1]
+    assert "Sort" not in before_shuffle and "WindowGroupLimit" not in before_shuffle
