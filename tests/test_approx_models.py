@@ -122,3 +122,14 @@ def test_imputation_beats_a_global_mean_on_held_out_counts(spark, odd_dir):
     # Complexes whose every known count was held out have nothing to learn from.
     assert scored.count() >= 0.99 * truth.count()
     assert mae < 0.8 * base_mae
+
+
+def test_counted_rows_are_not_shuffled_for_the_model(spark, small_dir):
+    clean = base.load_clean_ridership(spark, small_dir)
+    filled = models.impute(clean, models.imputation_model(clean))
+    plan = filled._jdf.queryExecution().optimizedPlan().toString()
+    union, counted = plan.splitlines()[0], plan.splitlines()[1:]
+    assert union.startswith("Union")
+    # The first branch, up to the second one at the same depth, holds the rows that have a count.
+    branch = next(i for i, line in enumerate(counted[1:], 1) if line.startswith(("+- ", ":- ")))
+    assert not any("Join" in line for line in counted[:branch])
