@@ -314,7 +314,7 @@ def test_all_api_feeds_are_stored_in_one_write(spark, tmp_path):
 
     pages = [(0, "a", 0, 10, f"[{record(1, 1)},{record(2, 2)}]"), (1, "b", 0, 10, f"[{record(1, 9)},{record(3, 3)}]")]
     frame = spark.createDataFrame(pages, "page_id long, resource_id string, page_offset long, page_size int, body string")
-    frame.write.parquet(f"{tmp_path}/feed_pages.parquet")
+    frame.withColumn("fetched_at", F.lit("2024-01-02").cast("timestamp_ntz")).write.parquet(f"{tmp_path}/feed_pages.parquet")
     spark.createDataFrame([], loads.schemas.RAW_WIFI).coalesce(1).write.parquet(f"{tmp_path}/wifi_records.parquet")
     store = TransitStore.scratch(spark)
     loads.api_reload_and_refresh(spark, str(tmp_path), store)
